@@ -42,8 +42,8 @@ def ancestor_closure(edges: DataFrame, weight: str | None = None) -> DataFrame:
     or when a round adds nothing new, which is exactly when it has closed a loop.
     """
     e = materialize(_edges(edges, weight))
-    pairs = [materialize(e.select("node", F.col("parent").alias("ancestor"),
-                                  F.col("w").alias("distance")))]
+    pairs = [materialize(e.where(F.col("parent") != F.col("node")).select(
+        "node", F.col("parent").alias("ancestor"), F.col("w").alias("distance")))]
     jump = e.select("node", F.col("parent").alias("jump"), F.col("w").alias("jw"))
     active = jump
     while True:

@@ -352,6 +352,12 @@ def order_quarantine(spark: SparkSession, location: str) -> DataFrame:
     return quarantined.select("order_id", "loaded_at", "reason")
 
 
+def first_purchase_rebuild(spark: SparkSession, location: str) -> DataFrame:
+    """Each consumer's first-purchase week recomputed from the orders."""
+    i = _inputs(spark, location)
+    return ords.first_purchase_weeks(i.sales_orders, i.periods, PARAMS)
+
+
 def first_purchase_discrepancy(spark: SparkSession, location: str) -> DataFrame:
     """Consumers whose maintained first-purchase week disagrees with the orders."""
     i = _inputs(spark, location)
