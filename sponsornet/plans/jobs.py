@@ -23,6 +23,10 @@ from sponsornet.operators import report as rep
 from sponsornet.operators.calendar import assign_period
 from sponsornet.params import CYCLE_PERIOD_TYPE, STANDARD_PARAMS, WEEK_PERIOD_TYPE
 from sponsornet.plans.weekly import WeeklyRun
+from sponsornet.operators import validate
+from sponsornet.session import work_dir
+from sponsornet.sources import csv as csvio
+from sponsornet.sources import versioned
 from sponsornet.sources.tables import Inputs, load_inputs
 
 PARAMS = STANDARD_PARAMS
@@ -37,6 +41,13 @@ POINT_IN_TIME = dt.datetime(2025, 4, 1)
 # Rows shown by the preview.
 PREVIEW_ROWS = 5
 
+# The week the weekly refresh recomputes.
+REFRESH_WEEK = 7155
+
+# Inputs of the weekly report, checked before a run.
+REPORT_INPUTS = ("sales_orders", "periods", "fx_rates", "consumers", "consumer_types",
+                 "first_purchase", "leader_report")
+
 
 def _run(spark: SparkSession, location: str) -> WeeklyRun:
     return WeeklyRun(load_inputs(spark, location), PARAMS)
@@ -290,9 +301,69 @@ def leader_profile(spark: SparkSession, location: str) -> DataFrame:
     return _run(spark, location).profile
 
 
-def leader_network_report(spark: SparkSession, location: str) -> DataFrame:
-    """The weekly leader network report."""
-    return _run(spark, location).report
+def leader_network_report(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """The weekly leader network report, validated, stored as a table and as CSV.
+
+    The inputs are checked against their declared schemas first and the run
+    stops on a failure. The report is written under ``output`` (a new folder
+    under the checkpoint folder by default) as ``table/`` (Parquet) and
+    ``csv/`` (CSV with a header); the stored table is returned.
+    """
+    validate.require_ok(validate.check_inputs(spark, location, REPORT_INPUTS))
+    report = _run(spark, location).report
+    output = output or work_dir(spark, "leader-network-report")
+    report.write.mode("errorifexists").parquet(f"{output}/table")
+    stored = spark.read.schema(report.schema).parquet(f"{output}/table")
+    csvio.write_csv(stored, f"{output}/csv")
+    return stored
+
+
+def report_csv_export(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """The weekly report written as CSV and read back with the report's schema."""
+    report = _run(spark, location).report
+    path = f"{output or work_dir(spark, 'report-csv')}/csv"
+    csvio.write_csv(report, path)
+    rows, failures = csvio.read_csv(spark, path, report.schema)
+    if not failures.isEmpty():
+        raise ValueError(f"report CSV at {path} did not read back cleanly")
+    return rows
+
+
+def report_weekly_refresh(spark: SparkSession, location: str, output: str | None = None,
+                          week: int = REFRESH_WEEK) -> DataFrame:
+    """Recompute one week of the stored report and replace just that week.
+
+    The stored report is partitioned by week; the refresh recomputes the
+    week over a window narrowed to it (so the order scan skips other weeks)
+    and overwrites only that week's partition. Running it again leaves one
+    copy of the week. Here the stored report is first built in full under
+    ``output``; the refreshed week is returned as stored.
+    """
+    output = output or work_dir(spark, "report-store")
+    table = f"{output}/report"
+    run = _run(spark, location)
+    full = run.report
+    full.write.mode("errorifexists").partitionBy("period_id").parquet(table)
+    for _ in range(2):
+        refresh_week(spark, location, table, week)
+    stored = spark.read.schema(full.schema).parquet(table)
+    return stored.where(F.col("period_id") == F.lit(week)).select(*full.columns)
+
+
+def refresh_week(spark: SparkSession, location: str, table: str, week: int) -> None:
+    """Overwrite the stored report's partition of ``week`` with a fresh computation."""
+    inputs = _inputs(spark, location)
+    bounds = (inputs.periods.where(F.col("period_id") == F.lit(week))
+              .select("start_date", "end_date").collect())
+    if len(bounds) != 1:
+        raise ValueError(f"week {week} is not a single period of the calendar")
+    start, end = bounds[0]["start_date"], bounds[0]["end_date"] + dt.timedelta(days=1)
+    if start < PARAMS.start or end > PARAMS.end:
+        raise ValueError(f"week {week} lies outside the reporting window")
+    run = WeeklyRun(inputs, PARAMS.with_(start=start, end=end))
+    fresh = run.report.where(F.col("period_id") == F.lit(week))
+    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("period_id").parquet(table))
 
 
 def table_shape(spark: SparkSession, location: str) -> DataFrame:
@@ -327,9 +398,18 @@ def late_arrivals_by_week(spark: SparkSession, location: str) -> DataFrame:
 
 # -- the order feed -------------------------------------------------------------
 
-def order_current_state(spark: SparkSession, location: str) -> DataFrame:
-    """The latest loaded version of every order."""
-    return ords.latest_versions(_inputs(spark, location).sales_orders)
+def order_current_state(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Merge the order feed into the current-orders table and return the table.
+
+    The table under ``output`` holds the latest loaded version of every
+    order; each merge publishes a new version, so re-running it on the same
+    feed publishes an identical table.
+    """
+    feed = _inputs(spark, location).sales_orders
+    table = f"{output or work_dir(spark, 'current-orders')}/current_orders"
+    current = versioned.read_latest(spark, table, feed.schema)
+    versioned.publish(ords.merge_latest(current, feed), table)
+    return versioned.read_latest(spark, table, feed.schema)
 
 
 def order_version_audit(spark: SparkSession, location: str) -> DataFrame:
@@ -344,18 +424,32 @@ def weekly_activity_current_orders(spark: SparkSession, location: str) -> DataFr
     return act.weekly_activity(current, i.periods, i.fx_rates, PARAMS)
 
 
-def order_quarantine(spark: SparkSession, location: str) -> DataFrame:
-    """Order rows that fail a check, with the first failing reason."""
+def order_quarantine(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Write usable order rows and quarantined rows (with reason) to two tables.
+
+    Returns the quarantine table's order id, load time and reason.
+    """
     i = _inputs(spark, location)
-    _, quarantined = ords.split_quarantine(i.sales_orders, i.periods, i.fx_rates, i.consumers,
-                                           WEEK_PERIOD_TYPE)
-    return quarantined.select("order_id", "loaded_at", "reason")
+    usable, quarantined = ords.split_quarantine(i.sales_orders, i.periods, i.fx_rates, i.consumers,
+                                                WEEK_PERIOD_TYPE)
+    output = output or work_dir(spark, "order-quarantine")
+    usable.write.mode("errorifexists").parquet(f"{output}/usable_orders")
+    quarantined.write.mode("errorifexists").parquet(f"{output}/quarantined_orders")
+    stored = spark.read.schema(quarantined.schema).parquet(f"{output}/quarantined_orders")
+    return stored.select("order_id", "loaded_at", "reason")
 
 
-def first_purchase_rebuild(spark: SparkSession, location: str) -> DataFrame:
-    """Each consumer's first-purchase week recomputed from the orders."""
+def first_purchase_rebuild(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Recompute each consumer's first-purchase week and publish it as a new table version.
+
+    Readers of the table under ``output`` see the old or the new version,
+    never a mix; the published version is returned.
+    """
     i = _inputs(spark, location)
-    return ords.first_purchase_weeks(i.sales_orders, i.periods, PARAMS)
+    rebuilt = ords.first_purchase_weeks(i.sales_orders, i.periods, PARAMS)
+    table = f"{output or work_dir(spark, 'first-purchase')}/first_purchase"
+    versioned.publish(rebuilt, table)
+    return versioned.read_latest(spark, table, rebuilt.schema)
 
 
 def first_purchase_discrepancy(spark: SparkSession, location: str) -> DataFrame:
@@ -367,16 +461,33 @@ def first_purchase_discrepancy(spark: SparkSession, location: str) -> DataFrame:
 
 # -- the consumer change feed ---------------------------------------------------
 
-def consumer_upsert(spark: SparkSession, location: str) -> DataFrame:
-    """The consumer file after applying the change feed."""
+def consumer_upsert(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Merge the change feed into the consumer table and return the current table.
+
+    The table under ``output`` starts from the consumer file; each merge
+    publishes a new version, and replaying changes already applied changes
+    nothing.
+    """
     i = _inputs(spark, location)
-    return chg.upsert_consumers(i.consumers, i.consumer_updates)
+    table = f"{output or work_dir(spark, 'consumers')}/consumers"
+    base = versioned.read_latest(spark, table, i.consumers.schema) \
+        if versioned.latest_version(spark, table) else i.consumers
+    versioned.publish(chg.upsert_consumers(base, i.consumer_updates), table)
+    return versioned.read_latest(spark, table, i.consumers.schema)
 
 
-def consumer_history(spark: SparkSession, location: str) -> DataFrame:
-    """Validity-interval history of each consumer's state."""
+def consumer_history(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Write the validity-interval history of each consumer's state and return it."""
     i = _inputs(spark, location)
-    return chg.consumer_history(i.consumers, i.consumer_updates)
+    history = chg.consumer_history(i.consumers, i.consumer_updates)
+    table = f"{output or work_dir(spark, 'consumer-history')}/consumer_history"
+    versioned.publish(history, table)
+    return versioned.read_latest(spark, table, history.schema)
+
+
+def input_schema_check(spark: SparkSession, location: str) -> DataFrame:
+    """Every input column against its declared type and never-null promise."""
+    return validate.check_inputs(spark, location)
 
 
 def sponsor_reassignments(spark: SparkSession, location: str) -> DataFrame:

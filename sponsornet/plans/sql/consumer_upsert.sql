@@ -1,11 +1,7 @@
 WITH changes AS (SELECT DISTINCT ON (change_seq) * FROM consumer_updates ORDER BY change_seq),
 last_change AS (
-  SELECT consumer_id, arg_max(op, (changed_at, change_seq)) AS op,
-    arg_max(consumer_type_id, (changed_at, change_seq)) AS consumer_type_id,
-    arg_max(sponsor_id, (changed_at, change_seq)) AS sponsor_id,
-    arg_max(status, (changed_at, change_seq)) AS status,
-    arg_max(country_code, (changed_at, change_seq)) AS country_code
-  FROM changes GROUP BY consumer_id
+  SELECT * FROM changes
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY consumer_id ORDER BY changed_at DESC, change_seq DESC) = 1
 )
 SELECT c.consumer_id, c.consumer_type_id, c.sponsor_id, c.status, c.sex, c.birth_date, c.country_code, c.enrolled_at
 FROM consumers c WHERE c.consumer_id NOT IN (SELECT consumer_id FROM last_change)
