@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sponsornet.operators.common import broadcast_if_small
-from sponsornet.session import materialize
+from sponsornet.operators.common import BROADCAST_MAX_ROWS
+from sponsornet.session import materialize, materialize_counted
 
 CLOSURE_COLUMNS = ("leader_id", "level", "member_id")
 
@@ -41,28 +41,46 @@ def ancestor_closure(edges: DataFrame, weight: str | None = None) -> DataFrame:
     ancestor to that ancestor's known pairs. A walk stops growing when it ends
     or when a round adds nothing new, which is exactly when it has closed a loop.
     """
-    e = materialize(_edges(edges, weight))
-    pairs = [materialize(e.where(F.col("parent") != F.col("node")).select(
-        "node", F.col("parent").alias("ancestor"), F.col("w").alias("distance")))]
+    return _ancestor_closure(edges, weight)[0]
+
+
+def _small(df: DataFrame, rows: int) -> DataFrame:
+    """Broadcast ``df`` when its known row count is under the broadcast limit."""
+    return F.broadcast(df) if rows <= BROADCAST_MAX_ROWS else df
+
+
+def _ancestor_closure(edges: DataFrame, weight: str | None = None) -> tuple[DataFrame, int]:
+    e, stats = materialize_counted(_edges(edges, weight))
+    jump_rows = stats["rows"]
+    first, stats = materialize_counted(e.where(F.col("parent") != F.col("node")).select(
+        "node", F.col("parent").alias("ancestor"), F.col("w").alias("distance")))
+    pairs, total = [first], stats["rows"]
     jump = e.select("node", F.col("parent").alias("jump"), F.col("w").alias("jw"))
-    active = jump
-    while True:
+    active, active_rows = jump, jump_rows
+    while total:
         known = _union(pairs)
-        step = active.join(known.withColumnRenamed("node", "jump"), "jump")
+        # The walkers are joined to the pairs of the node they jump to; the
+        # walkers side is the smaller one and is broadcast when its size allows.
+        step = known.withColumnRenamed("node", "jump").join(_small(active, active_rows), "jump")
         cand = (step.where(F.col("ancestor") != F.col("node"))
                 .select("node", "ancestor", (F.col("jw") + F.col("distance")).alias("distance")))
-        fresh = materialize(cand.join(known, ["node", "ancestor"], "left_anti")
-                            .groupBy("node", "ancestor").agg(F.min("distance").alias("distance")))
-        if fresh.isEmpty():
+        fresh, stats = materialize_counted(
+            cand.join(known, ["node", "ancestor"], "left_anti")
+            .groupBy("node", "ancestor").agg(F.min("distance").alias("distance")))
+        if stats["rows"] == 0:
             break
         pairs.append(fresh)
+        total += stats["rows"]
         inner = jump.select(F.col("node").alias("jump"), F.col("jump").alias("_next"),
                             F.col("jw").alias("_nw"))
-        jump = materialize(jump.join(inner, "jump")
-                           .select("node", F.col("_next").alias("jump"),
-                                   (F.col("jw") + F.col("_nw")).alias("jw")))
-        active = jump.join(fresh.select("node").distinct(), "node", "left_semi")
-    return _union(pairs)
+        jump, stats = materialize_counted(
+            jump.join(_small(inner, jump_rows), "jump")
+            .select("node", F.col("_next").alias("jump"), (F.col("jw") + F.col("_nw")).alias("jw")))
+        jump_rows = stats["rows"]
+        movers = fresh.select("node").distinct()
+        active = jump.join(_small(movers, stats["rows"]), "node", "left_semi")
+        active_rows = min(jump_rows, total)
+    return _union(pairs), total
 
 
 def nearest_marked_ancestor(edges: DataFrame, marked: DataFrame, weight: str | None = None,
@@ -75,7 +93,8 @@ def nearest_marked_ancestor(edges: DataFrame, marked: DataFrame, weight: str | N
     node takes over the pointer of the node it points at, so each round
     doubles the distance covered.
     """
-    e = materialize(_edges(edges, weight))
+    e, stats = materialize_counted(_edges(edges, weight))
+    bound = stats["rows"]
     m = marked.select(F.col(id_col).cast("long").alias("_m")).distinct()
     has_edge = e.select(F.col("node").alias("_e")).distinct()
     state = (e.join(m, e["parent"] == m["_m"], "left")
@@ -85,21 +104,22 @@ def nearest_marked_ancestor(edges: DataFrame, marked: DataFrame, weight: str | N
                      .when(F.col("_e").isNotNull(), F.lit("open"))
                      .otherwise(F.lit("end")).alias("status"))
              .where(F.col("status") != "end"))
-    state = materialize(state)
-    bound = e.count()
+    open_rows = F.count(F.when(F.col("status") == "open", True))
+    state, stats = materialize_counted(state, open=open_rows)
+    width = max(1, state.rdd.getNumPartitions())
     reach = 1
-    while reach <= bound:
-        opened = state.where(F.col("status") == "open")
-        if opened.isEmpty():
-            break
+    while stats["open"] and reach <= bound:
+        # Open walkers take over the pointer of the node they point at. An
+        # inner join suffices: a pointer to a node without state has ended.
+        opened = _small(state.where(F.col("status") == "open"), stats["open"])
         target = state.select(F.col("node").alias("_t"), F.col("ptr").alias("_tp"),
                               F.col("dist").alias("_td"), F.col("status").alias("_ts"))
-        stepped = (opened.join(target, opened["ptr"] == target["_t"], "left")
+        stepped = (target.join(opened, opened["ptr"] == target["_t"])
                    .select("node", F.col("_tp").alias("ptr"),
                            (F.col("dist") + F.col("_td")).alias("dist"),
-                           F.coalesce(F.col("_ts"), F.lit("end")).alias("status"))
-                   .where(F.col("status") != "end"))
-        state = materialize(state.where(F.col("status") == "hit").unionByName(stepped))
+                           F.col("_ts").alias("status")))
+        merged = state.where(F.col("status") == "hit").unionByName(stepped).coalesce(width)
+        state, stats = materialize_counted(merged, open=open_rows)
         reach *= 2
     return (state.where((F.col("status") == "hit") & (F.col("ptr") != F.col("node")))
             .select("node", F.col("ptr").alias("ancestor"), F.col("dist").alias("distance")))
@@ -119,14 +139,15 @@ def downline(edges: DataFrame, leaders: DataFrame, id_col: str = "leader_id") ->
     chain.
     """
     leader_ids = leaders.select(F.col(id_col).cast("long").alias("id")).distinct()
-    nearest = materialize(nearest_marked_ancestor(edges, leader_ids))
+    nearest = nearest_marked_ancestor(edges, leader_ids)
     leader_links = nearest.join(leader_ids, nearest["node"] == leader_ids["id"], "left_semi")
-    leader_chain = ancestor_closure(
+    leader_chain, chain_rows = _ancestor_closure(
         leader_links.select("node", F.col("ancestor").alias("parent"), F.col("distance").alias("lw")),
         weight="lw")
-    chain = broadcast_if_small(leader_chain.select(
-        F.col("node").alias("_via"), F.col("ancestor").alias("_above"),
-        F.col("distance").alias("_extra")))
+    chain = leader_chain.select(F.col("node").alias("_via"), F.col("ancestor").alias("_above"),
+                                F.col("distance").alias("_extra"))
+    if chain_rows <= BROADCAST_MAX_ROWS:
+        chain = F.broadcast(chain)
     direct = nearest.select(F.col("ancestor").alias("leader_id"),
                             F.col("distance").cast("int").alias("level"),
                             F.col("node").alias("member_id"))
@@ -213,22 +234,19 @@ def sponsor_loops(edges: DataFrame) -> DataFrame:
     are exactly the loop members, and their smallest id covers the whole loop.
     """
     e = materialize(_edges(edges))
-    state = materialize(e.select("node", F.col("parent").alias("ptr"),
-                                 F.col("node").alias("low")))
+    state, stats = materialize_counted(e.select("node", F.col("parent").alias("ptr"),
+                                                F.col("node").alias("low")))
     reach = 1
     last = False
-    while True:
-        alive = state.count()
-        if alive == 0 or last:
-            break
+    while stats["rows"] and not last:
         # Once the reach exceeds the walkers, one more round ends every finite
         # walk and leaves each remaining pointer on its loop.
-        last = reach > alive
+        last = reach > stats["rows"]
         nxt = state.select(F.col("node").alias("_p"), F.col("ptr").alias("_pp"),
                            F.col("low").alias("_pl"))
-        state = materialize(state.join(nxt, state["ptr"] == nxt["_p"])
-                            .select("node", F.col("_pp").alias("ptr"),
-                                    F.least("low", "_pl").alias("low")))
+        state, stats = materialize_counted(state.join(nxt, state["ptr"] == nxt["_p"])
+                                           .select("node", F.col("_pp").alias("ptr"),
+                                                   F.least("low", "_pl").alias("low")))
         reach *= 2
     on_loop = state.select(F.col("ptr").alias("node")).distinct()
     members = state.join(on_loop, "node", "left_semi").select("node", F.col("low").alias("loop_id"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -46,3 +47,17 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize_counted(df: DataFrame, **metrics) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, also returning the row count and extra aggregate metrics.
+
+    The metrics are observed while the checkpoint is written, so they cost
+    no extra job. ``metrics`` maps names to aggregate columns; the row count
+    is under ``"rows"``.
+    """
+    checkpoint_dir(df.sparkSession)
+    obs = Observation()
+    exprs = [F.count(F.lit(1)).alias("rows")] + [c.alias(n) for n, c in metrics.items()]
+    out = df.observe(obs, *exprs).checkpoint(eager=True)
+    return out, obs.get
