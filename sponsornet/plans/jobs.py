@@ -17,6 +17,7 @@ from sponsornet.operators import audit
 from sponsornet.operators import changes as chg
 from sponsornet.operators import hierarchy as hier
 from sponsornet.operators import insights as ins
+from sponsornet.operators import models
 from sponsornet.operators import network as net
 from sponsornet.operators import orders as ords
 from sponsornet.operators import report as rep
@@ -508,3 +509,25 @@ def type_upgrades_by_week(spark: SparkSession, location: str) -> DataFrame:
     named = (placed.join(old, placed["old_consumer_type_id"] == old["_o"], "left")
              .join(new, placed["new_consumer_type_id"] == new["_n"], "left"))
     return named.groupBy("period_id", "from_type", "to_type").agg(F.count(F.lit(1)).alias("changes"))
+
+
+# -- predictive views ---------------------------------------------------------
+
+def distributor_inactivity_model(spark: SparkSession, location: str) -> DataFrame:
+    """Each distributor active in the window's last week, scored for stopping to buy.
+
+    A logistic regression learns, from every earlier week of the window,
+    which active distributors bought nothing in the following eight weeks;
+    it then scores the distributors active in the last week.
+    """
+    run = _run(spark, location)
+    purchases = models.distributor_purchase_weeks(run.activity, run.dim, run.inputs.periods, PARAMS)
+    panel = models.inactivity_panel(purchases, run.dim, run.inputs.periods, PARAMS)
+    return models.score_inactivity(panel)
+
+
+def network_volume_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Each report leader's network volume forecast for the four weeks after the window."""
+    run = _run(spark, location)
+    weekly = models.leader_weekly_volume(run.metrics)
+    return models.forecast_volume(weekly, run.inputs.periods, PARAMS)
