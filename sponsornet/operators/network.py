@@ -42,6 +42,38 @@ def _counted(closure: DataFrame, rolled: DataFrame, params: RunParams,
     return joined
 
 
+def summarise_volume(classified: DataFrame, extra_keys=()) -> DataFrame:
+    """Volume (nulls as 0) and activity rows per week, buyer type and sale type.
+
+    Rows with a null buyer type or sale type are left out, as grouping by
+    them would make a group of unknowns.
+    """
+    keys = [*extra_keys, "period_id", "consumer_type", "sale_type"]
+    rows = classified.where(F.col("consumer_type").isNotNull() & F.col("sale_type").isNotNull())
+    return rows.groupBy(*keys).agg(
+        F.sum(F.coalesce(F.col("personal_volume"), F.lit(0))).cast("long").alias("network_volume"),
+        F.count(F.lit(1)).alias("network_count"))
+
+
+def direct_customers(classified: DataFrame, leaders: DataFrame, params: RunParams) -> DataFrame:
+    """Distinct retail customers with activity whom a leader sponsors directly."""
+    ids = leaders.select(F.col("leader_id").cast("long").alias("sponsor_id")).distinct()
+    customers = classified.where(F.col("consumer_type") == F.lit(params.customer_label))
+    return (customers.join(ids, "sponsor_id", "left_semi")
+            .select(F.col("sponsor_id").alias("leader_id"), "consumer_id").distinct())
+
+
+def sponsored_by(df: DataFrame, closure: DataFrame) -> DataFrame:
+    """Rows whose sponsor is in some leader's network, once per (leader, row)."""
+    members = closure.select("leader_id", "member_id")
+    return df.join(members, df["sponsor_id"] == members["member_id"]).drop("member_id")
+
+
+def exclude_direct_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Leader-tagged rows without the leader's own direct retail customers."""
+    return rows.join(customers, ["leader_id", "consumer_id"], "left_anti").select(*rows.columns)
+
+
 def network_metrics(closure: DataFrame, classified: DataFrame, params: RunParams,
                     include_direct_customers: bool = False) -> DataFrame:
     """Volume and activity rows per leader, week, buyer type and sale type.

@@ -21,7 +21,9 @@ from sponsornet.operators import models
 from sponsornet.operators import network as net
 from sponsornet.operators import orders as ords
 from sponsornet.operators import report as rep
-from sponsornet.operators.calendar import assign_period
+from sponsornet.functions.columns import to_usd
+from sponsornet.operators import consumers as cons
+from sponsornet.operators.calendar import assign_period, select_periods
 from sponsornet.params import CYCLE_PERIOD_TYPE, STANDARD_PARAMS, WEEK_PERIOD_TYPE
 from sponsornet.plans.weekly import WeeklyRun
 from sponsornet.operators import validate
@@ -115,8 +117,69 @@ def volume_percentiles_by_country(spark: SparkSession, location: str) -> DataFra
     return ins.volume_percentiles(rows)
 
 
+def period_slice(spark: SparkSession, location: str) -> DataFrame:
+    """The calendar weeks of the reporting window."""
+    return select_periods(_inputs(spark, location).periods, PARAMS.period_type, PARAMS.start, PARAMS.end)
+
+
+def valid_orders(spark: SparkSession, location: str) -> DataFrame:
+    """Billed order rows: billed status and a flag that is neither 0 nor null."""
+    return act.valid_orders(_inputs(spark, location).sales_orders, PARAMS.statuses)
+
+
+def period_range_join(spark: SparkSession, location: str) -> DataFrame:
+    """Billed order rows of the window with the week each falls in."""
+    i = _inputs(spark, location)
+    return act.billed_rows_in_periods(i.sales_orders, i.periods, PARAMS)
+
+
+def fx_rate_join(spark: SparkSession, location: str) -> DataFrame:
+    """Billed order rows of the window with their week's rate and dollar amount."""
+    i = _inputs(spark, location)
+    rows = act.attach_rate(act.billed_rows_in_periods(i.sales_orders, i.periods, PARAMS), i.fx_rates)
+    return rows.withColumn("usd_amount", to_usd("total_price", "avg_rate"))
+
+
 # -- consumers and labels ---------------------------------------------------
 
+def activity_left_join(spark: SparkSession, location: str) -> DataFrame:
+    """Weekly activity with buyer type, first week and sponsor (nulls when unknown)."""
+    run = _run(spark, location)
+    return cons.enrich_activity(run.activity, run.dim)
+
+
+def segment_filter(spark: SparkSession, location: str) -> DataFrame:
+    """Classified activity of distributors sponsored by report leaders."""
+    run = _run(spark, location)
+    rows = cons.segment(run.classified, PARAMS.distributor_label)
+    leaders = run.report_leaders.withColumnRenamed("leader_id", "sponsor_id")
+    return rows.join(leaders, "sponsor_id", "left_semi").select(*rows.columns)
+
+
+def volume_by_segment(spark: SparkSession, location: str) -> DataFrame:
+    """Volume and activity rows per week, buyer type and sale type, over all sponsored activity."""
+    return net.summarise_volume(_run(spark, location).classified)
+
+
+def direct_customers(spark: SparkSession, location: str) -> DataFrame:
+    """Retail customers with activity sponsored directly by each report leader."""
+    run = _run(spark, location)
+    return net.direct_customers(run.classified, run.leaders, PARAMS)
+
+
+def downline_semi_join(spark: SparkSession, location: str) -> DataFrame:
+    """Classified activity under each report leader's network, tagged with the leader."""
+    run = _run(spark, location)
+    return net.sponsored_by(run.classified, run.closure)
+
+
+def direct_customer_anti_join(spark: SparkSession, location: str) -> DataFrame:
+    """Activity under each leader's network without the leader's own retail customers."""
+    run = _run(spark, location)
+    rows = net.sponsored_by(run.classified, run.closure)
+    return net.exclude_direct_customers(rows, net.direct_customers(run.classified, run.leaders, PARAMS))
+
+
 def consumer_dimension(spark: SparkSession, location: str) -> DataFrame:
     """Typed consumers with a first purchase, with label, sponsor, age and first week."""
     return _run(spark, location).dim
