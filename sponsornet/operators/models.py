@@ -12,9 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,6 +109,24 @@ def _pipeline() -> Pipeline:
     ])
 
 
+def fit_inactivity(labelled: DataFrame) -> F.Column:
+    """Fit the model on labelled rows and return its probability as a column expression.
+
+    The fitted model is a handful of numbers (feature means, scales,
+    weights, intercept); scoring applies them with built-in arithmetic, so it
+    stays in generated code and needs no model object on the executors.
+    """
+    model = _pipeline().fit(labelled)
+    scaler, lr = model.stages[1], model.stages[2]
+    means, stds = scaler.mean.toArray(), scaler.std.toArray()
+    weights = lr.coefficients.toArray()
+    margin = F.lit(float(lr.intercept))
+    for name, mean, std, weight in zip(FEATURES, means, stds, weights):
+        if std > 0:
+            margin = margin + F.lit(float(weight / std)) * (F.col(name) - F.lit(float(mean)))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
 def inactivity_holdout(panel: DataFrame) -> dict:
     """Fit on earlier weeks and measure on the last labelled weeks (time split).
 
@@ -121,14 +137,36 @@ def inactivity_holdout(panel: DataFrame) -> dict:
     split = F.col("last_week_idx") - 2 * INACTIVITY_HORIZON
     train = labelled.where(F.col("week_idx") <= split)
     test = labelled.where(F.col("week_idx") > split)
-    model = _pipeline().fit(train)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="stopped", rawPredictionCol="rawPrediction").evaluate(scored)
-    acc = scored.agg(F.avg((F.col("prediction") == F.col("stopped")).cast("double")),
-                     F.avg("stopped")).first()
+    p_stop = fit_inactivity(train)
+    scored = test.select(p_stop.alias("p"), F.col("stopped").alias("y"))
+    auc = binned_auc(scored)
+    acc = scored.agg(F.avg(((F.col("p") >= 0.5).cast("double") == F.col("y")).cast("double")),
+                     F.avg("y")).first()
     return {"auc": auc, "accuracy": acc[0], "majority_accuracy": max(acc[1], 1 - acc[1])}
 
 
+def binned_auc(scored: DataFrame, bins: int = 1000) -> float:
+    """Area under the ROC curve of scores ``p`` for 0/1 labels ``y``.
+
+    Scores are binned into ``bins`` buckets by one aggregation; only the
+    bucket counts (at most ``bins`` rows) reach the driver, where the curve
+    is integrated with the trapezoid rule from the highest bucket down.
+    """
+    bucket = F.least(F.floor(F.col("p") * bins), F.lit(bins - 1)).cast("int")
+    hist = (scored.groupBy(bucket.alias("b"))
+            .agg(F.sum("y").alias("pos"), F.sum(1 - F.col("y")).alias("neg")).collect())
+    pos_total = sum(r["pos"] for r in hist)
+    neg_total = sum(r["neg"] for r in hist)
+    if not pos_total or not neg_total:
+        return float("nan")
+    area, tp, fp = 0.0, 0.0, 0.0
+    for r in sorted(hist, key=lambda r: r["b"], reverse=True):
+        new_tp, new_fp = tp + r["pos"], fp + r["neg"]
+        area += (new_fp - fp) * (tp + new_tp) / 2.0
+        tp, fp = new_tp, new_fp
+    return area / (pos_total * neg_total)
+
+
 def score_inactivity(panel: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Fit on every labelled week and score each distributor active in the last week.
 
@@ -136,13 +174,10 @@ def score_inactivity(panel: DataFrame, threshold: float = 0.5) -> DataFrame:
     nothing in the next ``INACTIVITY_HORIZON`` weeks and whether that
     probability reaches ``threshold``.
     """
-    labelled = panel.where(F.col("stopped").isNotNull())
-    model = _pipeline().fit(labelled)
+    p_stop = fit_inactivity(panel.where(F.col("stopped").isNotNull()))
     current = panel.where(F.col("week_idx") == F.col("last_week_idx"))
-    scored = model.transform(current)
-    p_stop = vector_to_array("probability")[1]
-    return scored.select("consumer_id", "period_id", *FEATURES, p_stop.alias("inactivity_probability"),
-                         (p_stop >= F.lit(threshold)).alias("at_risk"))
+    return current.select("consumer_id", "period_id", *FEATURES, p_stop.alias("inactivity_probability"),
+                          (p_stop >= F.lit(threshold)).alias("at_risk"))
 
 
 def leader_weekly_volume(metrics: DataFrame) -> DataFrame:

@@ -54,7 +54,9 @@ def materialize_counted(df: DataFrame, **metrics) -> tuple[DataFrame, dict]:
 
     The metrics are observed while the checkpoint is written, so they cost
     no extra job. ``metrics`` maps names to aggregate columns; the row count
-    is under ``"rows"``.
+    is under ``"rows"``. If a stage is re-run after an executor loss the
+    figures can only come out too high, never too low; callers use them only
+    where that costs an extra round or a shuffle instead of a broadcast.
     """
     checkpoint_dir(df.sparkSession)
     obs = Observation()
