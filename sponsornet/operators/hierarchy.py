@@ -91,7 +91,8 @@ def nearest_marked_ancestor(edges: DataFrame, marked: DataFrame, weight: str | N
     without meeting a marked node, gives no row; a marked node whose walk only
     returns to itself has no marked node above it. Pointer jumping: an open
     node takes over the pointer of the node it points at, so each round
-    doubles the distance covered.
+    doubles the distance covered; the loop stops as soon as a round resolves
+    no walk, which only happens once all open walks circle loops.
     """
     e, stats = materialize_counted(_edges(edges, weight))
     bound = stats["rows"]
@@ -119,8 +120,14 @@ def nearest_marked_ancestor(edges: DataFrame, marked: DataFrame, weight: str | N
                            (F.col("dist") + F.col("_td")).alias("dist"),
                            F.col("_ts").alias("status")))
         merged = state.where(F.col("status") == "hit").unionByName(stepped).coalesce(width)
+        before = stats["open"]
         state, stats = materialize_counted(merged, open=open_rows)
         reach *= 2
+        # Along any walk that still has a marked node or an end ahead, some
+        # node resolves in every round; a round resolving nothing means every
+        # open walk circles a loop without a marked node.
+        if stats["open"] >= before:
+            break
     return (state.where((F.col("status") == "hit") & (F.col("ptr") != F.col("node")))
             .select("node", F.col("ptr").alias("ancestor"), F.col("dist").alias("distance")))
 
