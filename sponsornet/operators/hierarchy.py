@@ -64,8 +64,11 @@ def _ancestor_closure(edges: DataFrame, weight: str | None = None) -> tuple[Data
         step = known.withColumnRenamed("node", "jump").join(_small(active, active_rows), "jump")
         cand = (step.where(F.col("ancestor") != F.col("node"))
                 .select("node", "ancestor", (F.col("jw") + F.col("distance")).alias("distance")))
+        # Only the walkers' own pairs can make a candidate a repeat.
+        walkers = _small(active.select("node"), active_rows)
+        seen = known.join(walkers, "node", "left_semi")
         fresh, stats = materialize_counted(
-            cand.join(known, ["node", "ancestor"], "left_anti")
+            cand.join(seen, ["node", "ancestor"], "left_anti")
             .groupBy("node", "ancestor").agg(F.min("distance").alias("distance")))
         if stats["rows"] == 0:
             break
