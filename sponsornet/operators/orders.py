@@ -94,10 +94,16 @@ def split_quarantine(orders: DataFrame, periods: DataFrame, rates: DataFrame, co
     bad.append(rest.join(rated_days, in_week(rest, rated_days, same_currency), "left_anti")
                .withColumn("reason", F.lit("no_rate")))
     rest = rest.join(rated_days, in_week(rest, rated_days, same_currency), "left_semi")
+    # The buyer check first reduces the rows to their distinct buyers (a buyer
+    # holding a large share of the rows collapses to one), finds the few not
+    # on file, and only then meets the rows again, broadcast when small.
+    buyers = rest.select("consumer_id").distinct()
     known = consumers.select(F.col("consumer_id").alias("_cid"))
-    bad.append(rest.join(known, rest["consumer_id"] == known["_cid"], "left_anti")
-               .withColumn("reason", F.lit("unknown_consumer")))
-    usable = rest.join(known, rest["consumer_id"] == known["_cid"], "left_semi")
+    unknown = broadcast_if_small(buyers.join(known, buyers["consumer_id"] == known["_cid"], "left_anti")
+                                 .select(F.col("consumer_id").alias("_uid")))
+    same_buyer = rest["consumer_id"].eqNullSafe(unknown["_uid"])
+    bad.append(rest.join(unknown, same_buyer, "left_semi").withColumn("reason", F.lit("unknown_consumer")))
+    usable = rest.join(unknown, same_buyer, "left_anti")
     quarantined = bad[0]
     for b in bad[1:]:
         quarantined = quarantined.unionByName(b)
