@@ -8,9 +8,11 @@ same ``change_seq`` and counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sponsornet.operators.sequences import ordered_scan
+
 STATE_COLUMNS = ("consumer_type_id", "sponsor_id", "status", "country_code")
 CONSUMER_COLUMNS = ("consumer_id", "consumer_type_id", "sponsor_id", "status", "sex", "birth_date",
                     "country_code", "enrolled_at")
@@ -49,8 +51,8 @@ def consumer_history(consumers: DataFrame, updates: DataFrame) -> DataFrame:
     The snapshot opens a version at ``enrolled_at``; every insert or update
     opens a new one at its ``changed_at``; a delete opens none but closes the
     open version. ``valid_to`` is the next change's time (null while open).
-    Versions are numbered from 1 per consumer with a window ordered by time,
-    which needs only the consumer's own changes in one place.
+    Versions are numbered from 1 per consumer by an ordered scan that splits
+    a consumer with a very long history over several tasks.
     """
     snap = consumers.select(
         "consumer_id", F.col("enrolled_at").alias("_at"), F.lit(-1).cast("long").alias("_seq"),
@@ -58,15 +60,12 @@ def consumer_history(consumers: DataFrame, updates: DataFrame) -> DataFrame:
     changes = dedupe_changes(updates).select(
         "consumer_id", F.col("changed_at").alias("_at"), F.col("change_seq").alias("_seq"),
         "op", *STATE_COLUMNS)
-    events = snap.unionByName(changes)
-    order = Window.partitionBy("consumer_id").orderBy("_at", "_seq")
-    events = events.withColumn("_next", F.lead("_at").over(order))
-    versions = events.where(F.col("op") != "D")
-    numbered = versions.withColumn(
-        "version", F.row_number().over(Window.partitionBy("consumer_id").orderBy("_at", "_seq")))
-    return numbered.select("consumer_id", F.col("version").cast("int"),
-                           F.col("_at").alias("valid_from"), F.col("_next").alias("valid_to"),
-                           *STATE_COLUMNS)
+    events = snap.unionByName(changes).withColumn("_opens", F.col("op") != "D")
+    scanned = ordered_scan(events, "consumer_id", ["_at", "_seq"], carry=["_at"], flag="_opens",
+                           count_col="version")
+    return scanned.where(F.col("_opens")).select(
+        "consumer_id", F.col("version").cast("int"), F.col("_at").alias("valid_from"),
+        F.col("next__at").alias("valid_to"), *STATE_COLUMNS)
 
 
 def state_at(history: DataFrame, instant) -> DataFrame:
@@ -88,10 +87,9 @@ def transitions(consumers: DataFrame, updates: DataFrame, column: str, ops=("I",
     changes = dedupe_changes(updates).select(
         "consumer_id", F.col("changed_at").alias("_at"), "change_seq", "op", F.col(column).alias("_v"))
     events = snap.unionByName(changes)
-    order = Window.partitionBy("consumer_id").orderBy("_at", "change_seq")
-    prev_value = F.lag("_v").over(order)
-    prev_op = F.lag("op").over(order)
-    events = events.withColumn("_old", F.when(prev_op == "D", F.lit(None)).otherwise(prev_value))
-    moved = events.where(F.col("op").isin(list(ops)) & ~F.col("_v").eqNullSafe(F.col("_old")))
+    scanned = ordered_scan(events, "consumer_id", ["_at", "change_seq"], carry=["_v", "op"])
+    scanned = scanned.withColumn("_old", F.when(F.col("prev_op") == "D", F.lit(None))
+                                 .otherwise(F.col("prev__v")))
+    moved = scanned.where(F.col("op").isin(list(ops)) & ~F.col("_v").eqNullSafe(F.col("_old")))
     return moved.select("change_seq", "consumer_id", F.col("_at").alias("changed_at"),
                         F.col("_old").alias(f"old_{column}"), F.col("_v").alias(f"new_{column}"))
