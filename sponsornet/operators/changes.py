@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sponsornet.operators.sequences import ordered_scan
+from sponsornet.operators.sequences import neighbours
 
 STATE_COLUMNS = ("consumer_type_id", "sponsor_id", "status", "country_code")
 CONSUMER_COLUMNS = ("consumer_id", "consumer_type_id", "sponsor_id", "status", "sex", "birth_date",
@@ -51,8 +51,8 @@ def consumer_history(consumers: DataFrame, updates: DataFrame) -> DataFrame:
     The snapshot opens a version at ``enrolled_at``; every insert or update
     opens a new one at its ``changed_at``; a delete opens none but closes the
     open version. ``valid_to`` is the next change's time (null while open).
-    Versions are numbered from 1 per consumer by an ordered scan that splits
-    a consumer with a very long history over several tasks.
+    Versions are numbered from 1 per consumer; a consumer with a very long
+    history is split over several tasks (see :func:`neighbours`).
     """
     snap = consumers.select(
         "consumer_id", F.col("enrolled_at").alias("_at"), F.lit(-1).cast("long").alias("_seq"),
@@ -61,7 +61,7 @@ def consumer_history(consumers: DataFrame, updates: DataFrame) -> DataFrame:
         "consumer_id", F.col("changed_at").alias("_at"), F.col("change_seq").alias("_seq"),
         "op", *STATE_COLUMNS)
     events = snap.unionByName(changes).withColumn("_opens", F.col("op") != "D")
-    scanned = ordered_scan(events, "consumer_id", ["_at", "_seq"], carry=["_at"], flag="_opens",
+    scanned = neighbours(events, "consumer_id", ["_at", "_seq"], carry=["_at"], flag="_opens",
                            count_col="version")
     return scanned.where(F.col("_opens")).select(
         "consumer_id", F.col("version").cast("int"), F.col("_at").alias("valid_from"),
@@ -87,7 +87,7 @@ def transitions(consumers: DataFrame, updates: DataFrame, column: str, ops=("I",
     changes = dedupe_changes(updates).select(
         "consumer_id", F.col("changed_at").alias("_at"), "change_seq", "op", F.col(column).alias("_v"))
     events = snap.unionByName(changes)
-    scanned = ordered_scan(events, "consumer_id", ["_at", "change_seq"], carry=["_v", "op"])
+    scanned = neighbours(events, "consumer_id", ["_at", "change_seq"], carry=["_v", "op"])
     scanned = scanned.withColumn("_old", F.when(F.col("prev_op") == "D", F.lit(None))
                                  .otherwise(F.col("prev__v")))
     moved = scanned.where(F.col("op").isin(list(ops)) & ~F.col("_v").eqNullSafe(F.col("_old")))

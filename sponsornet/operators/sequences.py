@@ -185,3 +185,36 @@ def ordered_scan(df: DataFrame, key: str, order: list[str], carry: list[str], fl
         out_fields.append(T.StructField(count_col, T.LongType(), True))
     scan = _scanner(key, carry, flag, count_col, edges, list(df.columns))
     return ranged.mapInArrow(scan, T.StructType(out_fields))
+
+
+# Largest number of rows of one key that a single task may order and scan.
+MAX_GROUP_ROWS = 1_000_000
+
+
+def _window_neighbours(df: DataFrame, key: str, order: list[str], carry: list[str], flag: str | None,
+                       count_col: str | None) -> DataFrame:
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(key).orderBy(*order)
+    cols = []
+    for c in carry:
+        cols += [F.lag(c).over(w).alias(f"prev_{c}"), F.lead(c).over(w).alias(f"next_{c}")]
+    if count_col is not None:
+        hit = F.col(flag).cast("long") if flag else F.lit(1).cast("long")
+        cols.append(F.coalesce(F.sum(hit).over(w.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
+                    .cast("long").alias(count_col))
+    return df.select("*", *cols)
+
+
+def neighbours(df: DataFrame, key: str, order: list[str], carry: list[str], flag: str | None = None,
+               count_col: str | None = None, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """:func:`ordered_scan`'s result, by the cheapest safe route.
+
+    One aggregation finds the largest key's row count. When every key fits
+    in one task (at most ``max_group_rows`` rows) plain window functions are
+    used; otherwise the ordered scan splits the large keys over tasks.
+    """
+    largest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_group_rows:
+        return _window_neighbours(df, key, order, carry, flag, count_col)
+    return ordered_scan(df, key, order, carry, flag, count_col)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sponsornet.operators.sequences import ordered_scan
+from sponsornet.operators.sequences import neighbours, ordered_scan
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 7])
@@ -29,3 +29,12 @@ def test_scan_matches_windows(spark, partitions):
                      .alias("n"))
     cols = ["k", "at", "seq", "v", "keep", "prev_v", "next_v", "prev_at", "next_at", "n"]
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
+
+
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_both_routes_agree(spark, limit):
+    rows = [(k % 3, dt.datetime(2025, 1, 1, 0, k % 50), k, k % 4 or None, k % 2 == 0) for k in range(200)]
+    df = spark.createDataFrame(rows, "k long, at timestamp_ntz, seq long, v int, keep boolean")
+    routed = neighbours(df, "k", ["at", "seq"], ["v"], flag="keep", count_col="n", max_group_rows=limit)
+    scanned = ordered_scan(df, "k", ["at", "seq"], ["v"], flag="keep", count_col="n", num_partitions=4)
+    assert sorted(routed.collect()) == sorted(scanned.collect())
