@@ -144,6 +144,21 @@ def approx_network_buyers(closure: DataFrame, classified: DataFrame, params: Run
                          .alias("approx_buyers"))
 
 
+def active_members(closure: DataFrame, activity: DataFrame) -> DataFrame:
+    """Per leader and week: network size, members who bought, and their share.
+
+    Buyers are first reduced to distinct (consumer, week) pairs, so the join
+    with the closure multiplies one row per member and active week.
+    """
+    sizes = closure.groupBy("leader_id").agg(F.count(F.lit(1)).alias("network_size"))
+    bought = activity.select(F.col("consumer_id").alias("member_id"), "period_id").distinct()
+    active = (closure.select("leader_id", "member_id").join(bought, "member_id")
+              .groupBy("leader_id", "period_id").agg(F.count(F.lit(1)).alias("active_members")))
+    return active.join(sizes, "leader_id").select(
+        "leader_id", "period_id", "network_size", "active_members",
+        (F.col("active_members") / F.col("network_size")).cast("double").alias("active_share"))
+
+
 def top_leaders(totals: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` leaders with the most network volume in each week."""
     from pyspark.sql import Window

@@ -337,6 +337,12 @@ def network_volume_by_level(spark: SparkSession, location: str) -> DataFrame:
     return net.network_volume_by_level(run.closure, run.classified, PARAMS)
 
 
+def active_distributors_by_leader_week(spark: SparkSession, location: str) -> DataFrame:
+    """Per report leader and week, how many members of its distributor network bought."""
+    run = _run(spark, location)
+    return net.active_members(run.closure, run.activity)
+
+
 def leader_weekly_totals(spark: SparkSession, location: str) -> DataFrame:
     """Per leader and week: network volume, rows and distinct buyers."""
     run = _run(spark, location)
