@@ -1,7 +1,11 @@
-"""Approximate jobs against their exact counterparts, within the promised error."""
+"""Approximate and descriptive jobs against exact counterparts."""
+
+import math
 
 from sponsornet.operators import insights as ins
 from sponsornet.plans import jobs
+from sponsornet.plans.sql import reference_sql
+from tests.compare import duckdb_for
 
 
 def test_approximate_network_buyers_are_within_five_percent(spark, data_dir):
@@ -25,3 +29,45 @@ def test_volume_percentiles_are_values_within_one_percent_of_rank(spark):
     for p, value in ((0.5, us["p50"]), (0.9, us["p90"]), (0.99, us["p99"])):
         assert abs(value - p * 1000) <= 10
     assert (got["PE"]["p50"], got["PE"]["p99"]) == (7, 7)
+
+
+def test_volume_percentiles_hold_their_rank_window_on_the_tables(spark, data_dir):
+    location = f"{data_dir}/sf0.01"
+    got = {r["country_code"]: r for r in jobs.volume_percentiles_by_country(spark, location).collect()}
+    con = duckdb_for(location)
+    rows = con.execute("""
+        SELECT o.country_code, o.total_volume FROM sales_orders o
+        JOIN periods p ON p.period_type_id = 10 AND p.start_date >= DATE '2023-01-03'
+          AND p.end_date < DATE '2024-12-31'
+          AND p.start_date <= o.order_ts AND o.order_ts < p.end_date + INTERVAL 1 DAY
+        WHERE o.status_id IN (7, 8, 9) AND o.order_flag <> 0 AND o.total_volume IS NOT NULL""").fetchall()
+    by_country = {}
+    for country, volume in rows:
+        by_country.setdefault(country, []).append(volume)
+    assert set(got) == set(by_country)
+    for country, values in by_country.items():
+        values.sort()
+        n = len(values)
+        assert got[country]["rows"] == n
+        for p, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            exact_rank = math.ceil(p * n)
+            value = got[country][name]
+            ranks = [i + 1 for i, v in enumerate(values) if v == value]
+            assert ranks and min(abs(r - exact_rank) for r in ranks) <= 0.01 * n
+
+
+def test_table_shapes_count_what_the_stages_return(spark, data_dir):
+    location = f"{data_dir}/sf0.01"
+    shapes = {r["frame_name"]: r for r in jobs.table_shape(spark, location).collect()}
+    con = duckdb_for(location)
+    sql = reference_sql()
+    for frame in ("weekly_activity", "classified_sales", "leader_profile", "network_pivot",
+                  "leader_network_report"):
+        (count,) = con.execute(f"SELECT COUNT(*) FROM ({sql[frame]})").fetchone()
+        assert shapes[frame]["row_count"] == count
+        assert shapes[frame]["column_count"] == len(shapes[frame]["column_names"])
+    for table in ("sales_orders", "periods", "fx_rates", "consumers", "consumer_types", "first_purchase",
+                  "leader_report"):
+        (count,) = con.execute(f"SELECT COUNT(*) FROM {table}").fetchone()
+        assert shapes[table]["row_count"] == count
+    assert shapes["network_pivot"]["column_count"] == 22
