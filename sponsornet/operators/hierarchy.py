@@ -97,8 +97,7 @@ def nearest_marked_ancestor(edges: DataFrame, marked: DataFrame, weight: str | N
     doubles the distance covered; the loop stops as soon as a round resolves
     no walk, which only happens once all open walks circle loops.
     """
-    e, stats = materialize_counted(_edges(edges, weight))
-    bound = stats["rows"]
+    e = _edges(edges, weight)
     m = marked.select(F.col(id_col).cast("long").alias("_m")).distinct()
     has_edge = e.select(F.col("node").alias("_e")).distinct()
     state = (e.join(m, e["parent"] == m["_m"], "left")
@@ -110,6 +109,8 @@ def nearest_marked_ancestor(edges: DataFrame, marked: DataFrame, weight: str | N
              .where(F.col("status") != "end"))
     open_rows = F.count(F.when(F.col("status") == "open", True))
     state, stats = materialize_counted(state, open=open_rows)
+    # A walk that has not closed a loop passes only through nodes in the state.
+    bound = stats["rows"] + 1
     width = max(1, state.rdd.getNumPartitions())
     reach = 1
     while stats["open"] and reach <= bound:
