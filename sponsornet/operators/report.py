@@ -72,3 +72,20 @@ def attach_metrics(profile: DataFrame, wide: DataFrame) -> DataFrame:
     """
     return profile.join(wide, ["period_id", "leader_id"]).select(
         *profile.columns, *[c for c in wide.columns if c not in ("period_id", "leader_id")])
+
+
+def dropped_leader_weeks(report: DataFrame, dim: DataFrame, wide: DataFrame) -> DataFrame:
+    """Leader-weeks of the report that the weekly report leaves out, with the reason.
+
+    ``not_in_dimension`` when the leader is not a typed consumer with a first
+    purchase; otherwise ``no_network_activity`` when the leader's network
+    bought nothing that week. Repeated report rows count once.
+    """
+    keys = rename(report, REPORT_KEYS).select("period_id", "leader_id").distinct()
+    known = dim.select(F.col("consumer_id").alias("leader_id")).distinct()
+    active = wide.select("period_id", "leader_id")
+    missing_leader = keys.join(known, "leader_id", "left_anti")
+    quiet = (keys.join(known, "leader_id", "left_semi")
+             .join(active, ["period_id", "leader_id"], "left_anti"))
+    return (missing_leader.select("period_id", "leader_id", F.lit("not_in_dimension").alias("reason"))
+            .unionByName(quiet.select("period_id", "leader_id", F.lit("no_network_activity").alias("reason"))))

@@ -436,6 +436,12 @@ def refresh_week(spark: SparkSession, location: str, table: str, week: int) -> N
      .partitionBy("period_id").parquet(table))
 
 
+def report_dropped_leader_weeks(spark: SparkSession, location: str) -> DataFrame:
+    """Leader-weeks of the leader report missing from the weekly report, and why."""
+    run = _run(spark, location)
+    return rep.dropped_leader_weeks(run.inputs.leader_report, run.dim, run.wide)
+
+
 def table_shape(spark: SparkSession, location: str) -> DataFrame:
     """Row and column counts and column names of the inputs and the job's stages."""
     run = _run(spark, location)
