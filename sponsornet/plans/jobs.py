@@ -25,7 +25,7 @@ from sponsornet.functions.columns import to_usd
 from sponsornet.operators import consumers as cons
 from sponsornet.operators.calendar import assign_period, select_periods
 from sponsornet.params import CYCLE_PERIOD_TYPE, STANDARD_PARAMS, WEEK_PERIOD_TYPE
-from sponsornet.plans.weekly import WeeklyRun
+from sponsornet.plans.weekly import REQUIRED_COLUMNS, WeeklyRun
 from sponsornet.operators import validate
 from sponsornet.session import work_dir
 from sponsornet.sources import csv as csvio
@@ -53,7 +53,7 @@ REPORT_INPUTS = ("sales_orders", "periods", "fx_rates", "consumers", "consumer_t
 
 
 def _run(spark: SparkSession, location: str) -> WeeklyRun:
-    return WeeklyRun(load_inputs(spark, location), PARAMS)
+    return WeeklyRun(load_inputs(spark, location, REQUIRED_COLUMNS), PARAMS)
 
 
 def _inputs(spark: SparkSession, location: str) -> Inputs:

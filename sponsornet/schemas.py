@@ -9,6 +9,7 @@ not) and reject an input that lacks a column the job needs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SALES_ORDERS = T.StructType([
@@ -131,22 +132,27 @@ def require_columns(df: DataFrame, columns, what: str = "input") -> None:
         raise MissingColumnsError(f"{what} lacks required column(s) {missing}; has {df.columns}")
 
 
-def conform(df: DataFrame, table: str, columns=None) -> DataFrame:
+def conform(df: DataFrame, table: str, columns=None, required=None) -> DataFrame:
     """Select the declared columns of ``table`` under their declared names and types.
 
-    Names match case-insensitively. Every requested column must exist; values
-    are cast to the declared type (a widening such as int to bigint, or a
-    timestamp given for a date). Undeclared columns are dropped, except for
-    tables listed in ``PASS_THROUGH``, whose extra columns follow unchanged.
+    Names match case-insensitively and values are cast to the declared type
+    (a widening such as int to bigint, or a timestamp given for a date).
+    Columns in ``required`` (every selected column by default) must exist;
+    other declared columns that are absent come back as typed nulls.
+    Undeclared columns are dropped, except for tables listed in
+    ``PASS_THROUGH``, whose extra columns follow unchanged.
     """
     schema = DECLARED[table]
     wanted = list(columns) if columns is not None else schema.fieldNames()
-    require_columns(df, wanted, table)
+    require_columns(df, wanted if required is None else [c for c in wanted if c in set(required)], table)
     fields = {f.name: f for f in schema.fields}
     exprs = []
     for name in wanted:
         source = find_column(df, name)
         target = fields[name].dataType
+        if source is None:
+            exprs.append(F.lit(None).cast(target).alias(name))
+            continue
         col = df[source]
         if df.schema[source].dataType != target:
             col = col.cast(target)

@@ -16,15 +16,17 @@ def table_path(location: str, table: str) -> str:
     return f"{location.rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, location: str, table: str, columns=None) -> DataFrame:
+def read_table(spark: SparkSession, location: str, table: str, columns=None, required=None) -> DataFrame:
     """Read one input table with its declared schema.
 
     ``location`` is the folder holding ``<table>.parquet``; ``columns``
-    restricts the read to some declared columns (all of them by default).
+    restricts the read to some declared columns (all of them by default);
+    ``required`` names the columns whose absence rejects the input (all
+    selected columns by default).
     """
     if table not in DECLARED:
         raise KeyError(f"unknown input table {table!r}; known: {sorted(DECLARED)}")
-    return conform(spark.read.parquet(table_path(location, table)), table, columns)
+    return conform(spark.read.parquet(table_path(location, table)), table, columns, required)
 
 
 class Inputs:
@@ -35,9 +37,11 @@ class Inputs:
     given directly are conformed to the declared schema too.
     """
 
-    def __init__(self, spark: SparkSession | None = None, location: str | None = None, **frames):
+    def __init__(self, spark: SparkSession | None = None, location: str | None = None,
+                 required: dict | None = None, **frames):
         self._spark = spark
         self._location = location
+        self._required = required or {}
         self._frames: dict[str, DataFrame] = {}
         for name, df in frames.items():
             self._frames[name] = conform(df, name) if name in DECLARED else df
@@ -55,18 +59,23 @@ class Inputs:
         if name not in self._frames:
             if self._spark is None or self._location is None:
                 raise KeyError(f"input {name!r} was not given")
-            self._frames[name] = read_table(self._spark, self._location, name)
+            self._frames[name] = read_table(self._spark, self._location, name,
+                                            required=self._required.get(name))
         return self._frames[name]
 
     def with_frames(self, **frames) -> "Inputs":
         """A copy of these inputs with some tables replaced."""
-        out = Inputs(self._spark, self._location)
+        out = Inputs(self._spark, self._location, self._required)
         out._frames = dict(self._frames)
         for name, df in frames.items():
             out._frames[name] = conform(df, name) if name in DECLARED else df
         return out
 
 
-def load_inputs(spark: SparkSession, location: str) -> Inputs:
-    """All input tables under ``location``, read on first use."""
-    return Inputs(spark, location)
+def load_inputs(spark: SparkSession, location: str, required: dict | None = None) -> Inputs:
+    """All input tables under ``location``, read on first use.
+
+    ``required`` maps a table to the columns a job cannot run without;
+    tables it does not name must have every declared column.
+    """
+    return Inputs(spark, location, required)

@@ -178,3 +178,18 @@ def test_sales_rollup_levels_add_up(spark):
         totals[r["level"]][1] += r["order_count"]
     assert totals == {"country_week": [Decimal("3.750"), 4], "country": [Decimal("3.750"), 4],
                       "all": [Decimal("3.750"), 4]}
+
+
+def test_inputs_without_an_unneeded_column_are_read_with_nulls(spark, tmp_path):
+    from sponsornet.sources.tables import read_table
+
+    path = str(tmp_path / "first_purchase.parquet")
+    spark.createDataFrame([(1, 7)], "CONSUMER_ID long, first_period_id int").write.parquet(path)
+    df = read_table(spark, str(tmp_path), "first_purchase", required=["consumer_id"])
+    assert df.dtypes == [("consumer_id", "bigint"), ("first_period_id", "bigint")]
+    path2 = str(tmp_path / "consumer_types.parquet")
+    spark.createDataFrame([(1,)], "consumer_type_id int").write.parquet(path2)
+    df2 = read_table(spark, str(tmp_path), "consumer_types", required=["consumer_type_id"])
+    assert df2.collect()[0]["consumer_type"] is None
+    with pytest.raises(MissingColumnsError):
+        read_table(spark, str(tmp_path), "consumer_types")
