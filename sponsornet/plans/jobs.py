@@ -372,15 +372,20 @@ def leader_profile(spark: SparkSession, location: str) -> DataFrame:
 
 
 def leader_network_report(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """The weekly leader network report, validated, stored as a table and as CSV.
-
-    The inputs are checked against their declared schemas first and the run
-    stops on a failure. The report is written under ``output`` (a new folder
-    under the checkpoint folder by default) as ``table/`` (Parquet) and
-    ``csv/`` (CSV with a header); the stored table is returned.
+    """The weekly leader network report, stored as a table and as CSV.
+
+    Every input is read with its declared schema first, which rejects an
+    input lacking a column the job needs before any data is processed (the
+    check reads only schemas; the full audit of types and never-null
+    promises is the separate ``input_schema_check``). The report is written
+    under ``output`` (a new folder under the checkpoint folder by default) as
+    ``table/`` (Parquet) and ``csv/`` (CSV with a header); the stored table
+    is returned.
     """
-    validate.require_ok(validate.check_inputs(spark, location, REPORT_INPUTS))
-    report = _run(spark, location).report
+    run = _run(spark, location)
+    for name in REPORT_INPUTS:
+        run.inputs[name]
+    report = run.report
     output = output or work_dir(spark, "leader-network-report")
     report.write.mode("errorifexists").parquet(f"{output}/table")
     stored = spark.read.schema(report.schema).parquet(f"{output}/table")

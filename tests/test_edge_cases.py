@@ -193,3 +193,15 @@ def test_inputs_without_an_unneeded_column_are_read_with_nulls(spark, tmp_path):
     assert df2.collect()[0]["consumer_type"] is None
     with pytest.raises(MissingColumnsError):
         read_table(spark, str(tmp_path), "consumer_types")
+
+
+def test_the_weekly_report_rejects_an_input_without_a_needed_column(spark, data_dir, tmp_path):
+    from sponsornet.plans import jobs
+
+    source = f"{data_dir}/sf0.001"
+    for table in ("sales_orders", "periods", "fx_rates", "consumers", "consumer_types", "leader_report"):
+        spark.read.parquet(f"{source}/{table}.parquet").write.parquet(str(tmp_path / f"{table}.parquet"))
+    spark.read.parquet(f"{source}/first_purchase.parquet").drop("first_period_id").write.parquet(
+        str(tmp_path / "first_purchase.parquet"))
+    with pytest.raises(MissingColumnsError):
+        jobs.leader_network_report(spark, str(tmp_path), output=str(tmp_path / "out"))
