@@ -98,11 +98,15 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def activity_of_weeks(spark: SparkSession, paths: StreamPaths, weeks: DataFrame | None = None) -> DataFrame:
-    """Weekly activity rebuilt from all stored partial sums (of some weeks, if given)."""
+def activity_of_weeks(spark: SparkSession, paths: StreamPaths, weeks: list[int] | None = None) -> DataFrame:
+    """Weekly activity rebuilt from all stored partial sums (of some weeks, if given).
+
+    The week filter is a literal list on the partition column, so only those
+    weeks' folders are listed and read.
+    """
     partials = _read(spark, paths.partials, PARTIAL_SCHEMA)
     if weeks is not None:
-        partials = partials.join(weeks, "period_id", "left_semi")
+        partials = partials.where(F.col("period_id").isin(weeks))
     return partials.groupBy(*ACTIVITY_KEY).agg(
         F.sum("order_count").cast("long").alias("order_count"),
         round_usd(F.sum("usd_exact")).alias("sales_usd"),
@@ -130,8 +134,9 @@ class _BatchWriter:
          .parquet(f"{self.paths.partials}/batch_id={batch_id}"))
         touched = _read(spark, f"{self.paths.partials}/batch_id={batch_id}",
                         T.StructType([f for f in PARTIAL_SCHEMA.fields if f.name != "batch_id"]))
-        weeks = touched.select("period_id").distinct()
-        if weeks.isEmpty():
+        # The weeks one batch touches are bounded by the calendar.
+        weeks = sorted(r["period_id"] for r in touched.select("period_id").distinct().collect())
+        if not weeks:
             return
         activity = activity_of_weeks(spark, self.paths, weeks)
         if self.closure is None:
