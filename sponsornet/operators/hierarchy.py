@@ -149,7 +149,8 @@ def downline(edges: DataFrame, leaders: DataFrame, id_col: str = "leader_id") ->
     leaders only, and members are then expanded along their nearest leader's
     chain.
     """
-    leader_ids = leaders.select(F.col(id_col).cast("long").alias("id")).distinct()
+    leader_ids = (leaders.select(F.col(id_col).cast("long").alias("id"))
+                  .where(F.col("id").isNotNull()).distinct())
     nearest = nearest_marked_ancestor(edges, leader_ids)
     leader_links = nearest.join(leader_ids, nearest["node"] == leader_ids["id"], "left_semi")
     leader_chain, chain_rows = _ancestor_closure(

@@ -38,3 +38,15 @@ def test_both_routes_agree(spark, limit):
     routed = neighbours(df, "k", ["at", "seq"], ["v"], flag="keep", count_col="n", max_group_rows=limit)
     scanned = ordered_scan(df, "k", ["at", "seq"], ["v"], flag="keep", count_col="n", num_partitions=4)
     assert sorted(routed.collect()) == sorted(scanned.collect())
+
+
+def test_scan_with_more_partitions_than_rows(spark):
+    rows = [(1, dt.datetime(2025, 1, 1, 0, i), i, i if i % 3 else None, True) for i in range(12)] + [
+        (2, dt.datetime(2025, 1, 1), 99, 5, False)]
+    df = spark.createDataFrame(rows, "k long, at timestamp_ntz, seq long, v int, keep boolean")
+    got = {r["seq"]: (r["prev_v"], r["next_v"], r["n"]) for r in
+           ordered_scan(df, "k", ["at", "seq"], ["v"], flag="keep", count_col="n", num_partitions=40).collect()}
+    assert got[0] == (None, 1, 1)
+    assert got[3] == (2, 4, 4)
+    assert got[11] == (10, None, 12)
+    assert got[99] == (None, None, 0)
