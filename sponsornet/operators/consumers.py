@@ -27,9 +27,7 @@ def consumer_dimension(consumers: DataFrame, consumer_types: DataFrame,
     t = consumer_types.select("consumer_type_id", "consumer_type")
     fp = first_purchase.select("consumer_id", "first_period_id")
     joined = c.join(t, "consumer_type_id").join(fp, "consumer_id")
-    return joined.select(
-        "consumer_id", "consumer_type", "status", "sex", "sponsor_id",
-        calendar_age("birth_date", as_of).alias("age"), "first_period_id", "country_code")
+    return joined.withColumn("age", calendar_age("birth_date", as_of)).select(*DIMENSION_COLUMNS)
 
 
 def enrich_activity(activity: DataFrame, dim: DataFrame) -> DataFrame:
@@ -54,7 +52,7 @@ def split_by_sponsor(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
 def classified_sales(activity: DataFrame, dim: DataFrame, params: RunParams) -> DataFrame:
     """Labelled activity without the rows that have no sponsor."""
     kept, _ = split_by_sponsor(labelled_activity(activity, dim, params))
-    return kept
+    return kept.select(*CLASSIFIED_COLUMNS)
 
 
 def segment(df: DataFrame, consumer_type: str, negate: bool = False, sponsors=None) -> DataFrame:

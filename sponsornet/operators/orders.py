@@ -15,9 +15,6 @@ from sponsornet.operators.activity import valid_orders
 from sponsornet.operators.calendar import assign_period, period_days
 from sponsornet.operators.common import broadcast_if_small
 from sponsornet.params import RunParams
-from sponsornet.schemas import SALES_ORDERS
-
-ORDER_COLUMNS = tuple(SALES_ORDERS.fieldNames())
 
 
 def latest_versions(orders: DataFrame) -> DataFrame:
@@ -54,10 +51,6 @@ def version_audit(orders: DataFrame) -> DataFrame:
                  F.max_by("status_id", "loaded_at").alias("last_status_id")))
 
 
-QUARANTINE_REASONS = ("missing_order_ts", "outside_calendar", "missing_currency", "no_rate",
-                      "unknown_consumer")
-
-
 def split_quarantine(orders: DataFrame, periods: DataFrame, rates: DataFrame, consumers: DataFrame,
                      week_type: int) -> tuple[DataFrame, DataFrame]:
     """Split order rows into (usable, quarantined with the first failing ``reason``).

@@ -56,7 +56,7 @@ def check_inputs(spark: SparkSession, location: str, tables=None) -> DataFrame:
     for table in tables or DECLARED:
         part = check_table(spark.read.parquet(table_path(location, table)), table)
         out = part if out is None else out.unionByName(part)
-    return out
+    return out.select(*CHECK_COLUMNS)
 
 
 def require_ok(check: DataFrame, extra_allowed=PASS_THROUGH) -> None:
