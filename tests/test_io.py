@@ -136,3 +136,13 @@ def test_input_check_flags_types_nulls_and_extra_columns(spark):
     assert rows["first_period_id"]["found_type"] == "int" and rows["first_period_id"]["ok"] is False
     assert rows["first_period_id"]["null_count"] == 1
     assert rows["extra"]["expected_type"] is None and rows["extra"]["ok"] is False
+
+
+def test_command_line_runs_a_job(spark, data_dir):
+    from sponsornet.__main__ import available_jobs, main
+
+    assert "refresh_week" not in available_jobs()
+    out = os.path.join(fresh_dir(), "result")
+    assert main(["distinct_leaders", f"{data_dir}/sf0.001", out, "--format", "csv"]) == 0
+    back, failures = read_csv(spark, out, spark.createDataFrame([], "leader_id long").schema)
+    assert failures.count() == 0 and back.count() > 0
