@@ -1,6 +1,6 @@
 """Run one named job and write its result.
 
-    spark-submit sponsornet/__main__.py <job> <input folder> <output folder> [--format parquet|csv]
+    spark-submit --py-files sponsornet.zip sponsornet/__main__.py <job> <input> <output> [--format csv]
     python -m sponsornet <job> <input folder> <output folder>
 
 The input folder holds one Parquet dataset per input table. The result is
