@@ -1,9 +1,9 @@
 """Predictive views: distributor inactivity risk and network volume forecasts.
 
 Both run as Spark jobs end to end. Features are built by aggregation: each
-weekly purchase row is spread over the few reference weeks it describes (a
+weekly purchase row is spread over the few as-of weeks it describes (a
 bounded fan-out, at most the look-back length), then grouped per
-distributor and reference week, so no distributor's history is ever
+distributor and as-of week, so no distributor's history is ever
 gathered in one place. Models are fitted with Spark MLlib or with closed
 forms computed by aggregation.
 """
@@ -55,7 +55,7 @@ def distributor_purchase_weeks(activity: DataFrame, dim: DataFrame, periods: Dat
 def inactivity_panel(purchases: DataFrame, dim: DataFrame, periods: DataFrame, params: RunParams) -> DataFrame:
     """Features and label for every (distributor, week) at which the distributor is active.
 
-    Each purchase at week ``p`` describes the reference weeks ``p .. p+25``
+    Each purchase at week ``p`` describes the as-of weeks ``p .. p+25``
     (look-back features) and marks ``p-8 .. p-1`` as followed by a purchase
     (the label). ``stopped`` is 1.0 when no purchase follows within
     ``INACTIVITY_HORIZON`` weeks, and null when those weeks run past the window.
