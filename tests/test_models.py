@@ -54,3 +54,17 @@ def test_inactivity_model_beats_the_majority_guess(spark, periods):
     scores = models.score_inactivity(panel)
     assert scores.where(F.col("inactivity_probability").isNull()).count() == 0
     assert {r["period_id"] for r in scores.collect()} == {151}
+
+
+def test_binned_auc_matches_pairwise_counting(spark):
+    import random
+
+    rng = random.Random(3)
+    # Made-up scores: positives drawn a little higher than negatives.
+    rows = [(min(1.0, max(0.0, rng.gauss(0.6 if y else 0.4, 0.2))), y) for y in [1] * 150 + [0] * 250]
+    pos = [p for p, y in rows if y]
+    neg = [p for p, y in rows if not y]
+    wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
+    exact = wins / (len(pos) * len(neg))
+    got = models.binned_auc(spark.createDataFrame(rows, "p double, y int"))
+    assert got == pytest.approx(exact, abs=0.01)
