@@ -14,6 +14,8 @@ Layout:
   rollups, the consumer dimension, hierarchy closures, network metrics, audits).
 * ``plans``     -- named jobs that wire the operators into complete runs.
 * ``streaming`` -- incremental versions of the weekly jobs over an order feed.
+
+``python -m sponsornet <job> <input folder> <output folder>`` runs one job.
 """
 
 from sponsornet.params import RunParams
