@@ -1,56 +1,49 @@
-"""Token ids of whole texts for byte-level BPE vocabularies, encoding each distinct word once.
+"""Token ids of whole texts for byte-level BPE vocabularies in the tokenizers library's JSON format.
 
-Byte-level vocabularies split a text into words before merging, so a word's
-ids do not depend on its neighbours. The tokenizers library encodes the
-words; a bounded table per Python worker remembers them.
+The vocabulary is read with the tokenizers library. Byte-level vocabularies
+number their pieces in merge order, which is all that tiktoken needs, and
+tiktoken encodes the same ids several times faster.
 """
 
 from __future__ import annotations
 
-import os
-import re
 from functools import lru_cache
 
 import numpy as np
 
-# Words remembered per worker process; the table starts anew beyond it.
-REMEMBERED_WORDS = 400_000
+# How byte-level vocabularies split a text into words before merging.
+WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
-# White space whose split depends on more than one neighbour: such texts are encoded whole.
-_LONG_GAP = re.compile(r"\s\s\s|\s\s\Z")
+
+def byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in byte-level vocabularies.
+
+    Printable bytes stand for themselves; the others get the letters from
+    U+0100 on, in order.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(0x100 + n): b for n, b in enumerate(hidden)}
 
 
 class ByteTokenizer:
-    """Encodes texts to little-endian unsigned 32-bit ids, as the library's ``encode`` gives them."""
+    """Encodes texts to little-endian unsigned 32-bit ids, special strings in them included."""
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self._library = Tokenizer.from_file(path)
-        self._special = [t.content for t in self._library.get_added_tokens_decoder().values()]
-        self._words: dict[str, bytes] = {}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self._library.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, with special strings in texts read as the library reads them."""
-        cut: list[list[str] | None] = []
-        for text in texts:
-            if _LONG_GAP.search(text) or any(s in text for s in self._special):
-                cut.append(None)
-            else:
-                # A word keeps the space or line break before it; the mark shows a text's start.
-                cut.append(("\0" + text.replace("\n", " \n")).split(" "))
-        if len(self._words) > REMEMBERED_WORDS:
-            self._words.clear()
-        words = self._words
-        new = list(set().union(*filter(None, cut)).difference(words))
-        words.update(zip(new, self._whole([w[1:] if w[:1] == "\0" else w if w[:1] == "\n" else " " + w for w in new])))
-        return [self._whole([text])[0] if parts is None else b"".join(map(words.__getitem__, parts))
-                for text, parts in zip(texts, cut)]
+        library = Tokenizer.from_file(path)
+        letters = byte_letters()
+        ranks = {bytes(map(letters.__getitem__, piece)): i
+                 for piece, i in library.get_vocab(with_added_tokens=False).items()}
+        special = {t.content: i for i, t in library.get_added_tokens_decoder().items()}
+        for piece in special:
+            ranks.pop(piece.encode(), None)
+        self._encoding = tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> bytes:
+        return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 @lru_cache(maxsize=4)

@@ -108,10 +108,8 @@ def _tokenised(batches, tokenizer_path: str, end_id: int):
     end = np.array([end_id], dtype="<u4").tobytes()
     tokenizer = byte_tokenizer(tokenizer_path)
     for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            some = batch.slice(at, 256)
-            texts = [t or "" for t in some.column(1).to_pylist()]
-            yield from zip(some.column(0).to_pylist(), (ids + end for ids in tokenizer.encode(texts)))
+        for doc_id, text in zip(batch.column(0), batch.column(1)):
+            yield doc_id.as_py(), tokenizer.encode(text.as_py() or "") + end
 
 
 def _packed_block(block, size: int, numbered: int, id_type: str):
