@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sponsornet.session import materialize
+from sponsornet.operators.common import BROADCAST_MAX_ROWS, broadcast_if_small
+from sponsornet.session import materialize, materialize_counted
 
 BLANKS = r"[\x20\x09-\x0D]+"
 GROUP = ["lang", "source"]
@@ -144,16 +145,18 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
         *GROUP, *[f"m_{i}" for i in range(len(names))],
         *[(F.pow((F.col(f"u_{i}") - F.col(f"d_{i}")) / 1.349, F.lit(2)) if i == j else F.lit(0.0)).alias(f"c_{i}_{j}")
           for i, j in pairs])
-    estimate = materialize(_inverse_root(start))
+    estimate, seen = materialize_counted(_inverse_root(start))
+    # One row per group: with few groups, the rows of a large source need not meet in one task.
+    beside = F.broadcast if seen["rows"] <= BROADCAST_MAX_ROWS else (lambda groups: groups)
     for _ in range(STEPS):
-        near = rows.join(estimate, GROUP).select(*GROUP, *names, _bin(_distance_sq()).alias("bin"))
+        near = rows.join(beside(estimate), GROUP).select(*GROUP, *names, _bin(_distance_sq()).alias("bin"))
         core = near.groupBy(*GROUP).agg(F.percentile("bin", CORE_SHARE).alias("most"))
-        inner = near.join(core, GROUP).where(F.col("bin") <= F.col("most"))
+        inner = near.join(beside(core), GROUP).where(F.col("bin") <= F.col("most"))
         spread = inner.groupBy(*GROUP).agg(
             *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)],
             *[F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i, j in pairs])
         estimate = materialize(_inverse_root(spread))
-    half = rows.join(estimate, GROUP).groupBy(*GROUP).agg(F.percentile(_bin(_distance_sq()), 0.5).alias("bin"))
+    half = rows.join(beside(estimate), GROUP).groupBy(*GROUP).agg(F.percentile(_bin(_distance_sq()), 0.5).alias("bin"))
     return estimate.join(half, GROUP).withColumn(
         "scale", F.least(F.lit(1.0), NORMAL_MEDIAN_SQ / F.exp(F.col("bin") / 50))).drop("bin")
 
@@ -174,9 +177,9 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                        .fillna("", GROUP).drop("n_lines", "n_capitals"))
     small = (rows.groupBy(*GROUP).agg(F.count_if(~F.col("base_failed")).alias("usable"))
              .where(F.col("usable") < MIN_GROUP).select(*GROUP, F.lit(True).alias("small")))
-    rows = (rows.join(small, GROUP, "left")
+    rows = (rows.join(broadcast_if_small(small), GROUP, "left")
             .withColumn("source", F.when(F.col("small"), F.lit("")).otherwise(F.col("source"))).drop("small"))
-    joined = rows.join(robust_estimates(rows.where(~F.col("base_failed"))), GROUP, "left")
+    joined = rows.join(broadcast_if_small(robust_estimates(rows.where(~F.col("base_failed")))), GROUP, "left")
     return joined.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.coalesce(F.col("scale") * _distance_sq(), F.lit(0.0)) <= MAX_DISTANCE_SQ))

@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sponsornet.llm.exact import exact_copies
+from sponsornet.llm.html_blocks import extract_text
 from sponsornet.llm.packing import pack
+from sponsornet.llm.piece_counts import token_counts
 from sponsornet.llm.quality import quality_verdicts
 from sponsornet.llm.simhash import near_duplicates
+from sponsornet.llm.word_bpe import encode_and_decode
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -48,3 +51,20 @@ def document_quality(spark: SparkSession, location: str) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Near-duplicate groups: four-word shingles, fingerprints at most four bits apart."""
     return near_duplicates(_table(spark, location, "documents"), shingle_words=4, distance=4)
+
+
+def document_token_counts(spark: SparkSession, location: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than 4,096 tokens."""
+    return token_counts(_table(spark, location, "documents"), tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+
+
+def page_texts(spark: SparkSession, location: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return extract_text(_table(spark, location, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def encoded_documents(spark: SparkSession, location: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Checksums of every document's token ids and of the text they decode to."""
+    coded = encode_and_decode(_table(spark, location, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
