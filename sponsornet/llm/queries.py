@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from sponsornet.llm.exact import exact_copies
 from sponsornet.llm.html_blocks import extract_text
+from sponsornet.llm.licenses import license_notices
+from sponsornet.llm.line_runs import drop_repeated_lines
 from sponsornet.llm.packing import pack
 from sponsornet.llm.piece_counts import token_counts
 from sponsornet.llm.quality import quality_verdicts
@@ -68,3 +70,13 @@ def encoded_documents(spark: SparkSession, location: str, tokenizer_dir: str | N
     coded = encode_and_decode(_table(spark, location, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer_dir))
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_licenses(spark: SparkSession, location: str) -> DataFrame:
+    """Every paragraph of the documents that is a licence notice, with the licence it names."""
+    return license_notices(_table(spark, location, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Every document without later copies of line runs of 50 or more words that occur before."""
+    return drop_repeated_lines(_table(spark, location, "documents"), min_words=50)
