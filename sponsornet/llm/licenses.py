@@ -9,6 +9,8 @@ of the same licence.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -16,6 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
+# Words that say nothing about licences.
+COMMON_WORDS = {"a", "all", "and", "any", "are", "as", "be", "by", "for", "in", "is", "it", "may", "not", "of", "or", "the",
+                "this", "to", "with", "you", "0", "1", "2", "3", "4"}
 # Share of a known notice's words that a find must contain.
 MIN_OVERLAP = 0.7
 HASHED_FEATURES = 1 << 15
@@ -97,12 +102,24 @@ def _examples() -> list[tuple[str, str]]:
     return [tuple(part.strip() for part in line.split("|")) for line in LABELLED.strip().split("\n")]
 
 
+def telling_words() -> list[str]:
+    """Words of which every find has at least one.
+
+    A find shares ``MIN_OVERLAP`` of a known notice's words, so it must have
+    one of these as long as common words make up less than that of any notice.
+    """
+    notices = [set(re.findall(r"[^\W_]+", text.lower())) for name, text in _examples() if name != UNKNOWN]
+    if any(len(words & COMMON_WORDS) >= MIN_OVERLAP * len(words) for words in notices):
+        raise ValueError("a known notice has too few words of its own")
+    return sorted(set().union(*notices) - COMMON_WORDS)
+
+
 def labelled_rows(spark: SparkSession) -> DataFrame:
     """The labelled paragraphs with their features; ``label`` numbers the licences by name."""
     names = sorted({name for name, _ in _examples()})
     rows = F.explode(F.array(*[F.struct(F.lit(float(names.index(name))).alias("label"), F.lit(text).alias("text"),
                                         F.lit(n).alias("n")) for n, (name, text) in enumerate(_examples())]))
-    return _with_features(spark.range(1).select(rows.alias("x")).select("x.*", _words(F.col("x.text")).alias("words")))
+    return _with_features(spark.range(0, 1, 1, 1).select(rows.alias("x")).select("x.*", _words(F.col("x.text")).alias("words")))
 
 
 def train(spark: SparkSession) -> tuple[LogisticRegressionModel, float]:
@@ -143,7 +160,8 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     model, least = train(docs.sparkSession)
     names = sorted({name for name, _ in _examples()})
     paragraphs = (docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("paragraph", "notice"))
-                  .withColumn("words", _words(F.col("notice"))).where(F.size("words") > 0))
+                  .withColumn("words", _words(F.col("notice")))
+                  .where(F.arrays_overlap("words", F.array(*map(F.lit, telling_words())))))
     scored = model.transform(_with_features(paragraphs)).select(
         "doc_id", "paragraph", "notice", "words", vector_to_array("probability").alias("p"))
     best = scored.withColumn("probability", F.array_max("p")).where(F.col("probability") >= least)
