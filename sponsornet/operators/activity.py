@@ -53,13 +53,24 @@ def billed_rows_in_periods(orders: DataFrame, periods: DataFrame, params: RunPar
     return assign_period(rows, selected)
 
 
-def activity_measures(usd_name: str = "sales_usd"):
-    """The three activity sums over converted rows."""
-    return [
-        F.sum("order_flag").cast("long").alias("order_count"),
-        round_usd(F.sum(to_usd("total_price", "avg_rate"))).alias(usd_name),
-        F.sum("total_volume").cast("long").alias("personal_volume"),
-    ]
+def sums_per_rate(rows: DataFrame, keys=ACTIVITY_KEY) -> DataFrame:
+    """Flag, local price and volume summed per key and exchange rate."""
+    return rows.groupBy(*keys, "avg_rate").agg(
+        F.sum("order_flag").cast("long").alias("flag_sum"),
+        F.sum("total_price").cast("decimal(18,2)").alias("price_sum"),
+        F.sum("total_volume").cast("long").alias("volume_sum"))
+
+
+def converted_sums(parts: DataFrame, keys=ACTIVITY_KEY) -> DataFrame:
+    """The three activity sums per key from :func:`sums_per_rate`.
+
+    Each rate divides one exact price sum, so no rounding of single orders
+    adds up; the dollar total is rounded once.
+    """
+    return parts.groupBy(*keys).agg(
+        F.sum("flag_sum").cast("long").alias("order_count"),
+        round_usd(F.sum(to_usd("price_sum", "avg_rate"))).alias("sales_usd"),
+        F.sum("volume_sum").cast("long").alias("personal_volume"))
 
 
 def weekly_activity(orders: DataFrame, periods: DataFrame, rates: DataFrame,
@@ -71,7 +82,7 @@ def weekly_activity(orders: DataFrame, periods: DataFrame, rates: DataFrame,
     dollar sum is rounded once, and volume is null when every row's is.
     """
     rows = attach_rate(billed_rows_in_periods(orders, periods, params), rates)
-    return rows.groupBy(*ACTIVITY_KEY).agg(*activity_measures())
+    return converted_sums(sums_per_rate(rows))
 
 
 def cycle_activity(orders: DataFrame, periods: DataFrame, rates: DataFrame, params: RunParams,
@@ -81,18 +92,17 @@ def cycle_activity(orders: DataFrame, periods: DataFrame, rates: DataFrame, para
     weeks = periods.where(F.col("period_type_id") == F.lit(WEEK_PERIOD_TYPE))
     rows = assign_period(rows, weeks, period_col="_week_id")
     rows = attach_rate(rows, rates, period_col="_week_id")
-    return rows.groupBy(*ACTIVITY_KEY).agg(*activity_measures())
+    return converted_sums(sums_per_rate(rows))
 
 
 def returns_by_week(orders: DataFrame, periods: DataFrame, rates: DataFrame,
                     params: RunParams) -> DataFrame:
     """Returned rows (flag -1) per country and week: rows, dollars and volume taken back."""
     rows = attach_rate(billed_rows_in_periods(orders, periods, params), rates)
-    return (rows.where(F.col("order_flag") == -1)
-            .groupBy("country_code", "period_id")
-            .agg(F.count(F.lit(1)).alias("return_rows"),
-                 round_usd(F.sum(to_usd("total_price", "avg_rate"))).alias("returned_usd"),
-                 F.sum("total_volume").cast("long").alias("returned_volume")))
+    keys = ("country_code", "period_id")
+    totals = converted_sums(sums_per_rate(rows.where(F.col("order_flag") == -1), keys), keys)
+    return totals.select(*keys, (-F.col("order_count")).alias("return_rows"),
+                         F.col("sales_usd").alias("returned_usd"), F.col("personal_volume").alias("returned_volume"))
 
 
 def orders_without_rate(orders: DataFrame, periods: DataFrame, rates: DataFrame,

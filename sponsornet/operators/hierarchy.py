@@ -73,7 +73,8 @@ def _ancestor_closure(edges: DataFrame, weight: str | None = None) -> tuple[Data
         if stats["rows"] == 0:
             break
         pairs.append(fresh)
-        total += stats["rows"]
+        fresh_rows = stats["rows"]
+        total += fresh_rows
         inner = jump.select(F.col("node").alias("jump"), F.col("jump").alias("_next"),
                             F.col("jw").alias("_nw"))
         jump, stats = materialize_counted(
@@ -81,7 +82,7 @@ def _ancestor_closure(edges: DataFrame, weight: str | None = None) -> tuple[Data
             .select("node", F.col("_next").alias("jump"), (F.col("jw") + F.col("_nw")).alias("jw")))
         jump_rows = stats["rows"]
         movers = fresh.select("node").distinct()
-        active = jump.join(_small(movers, stats["rows"]), "node", "left_semi")
+        active = jump.join(_small(movers, fresh_rows), "node", "left_semi")
         active_rows = min(jump_rows, total)
     return _union(pairs), total
 
@@ -130,8 +131,12 @@ def nearest_marked_ancestor(edges: DataFrame, marked: DataFrame, weight: str | N
         # Along any walk that still has a marked node or an end ahead, some
         # node resolves in every round; a round resolving nothing means every
         # open walk circles a loop without a marked node.
+        # The observed count can be too high after a retried stage, so the stored
+        # rows decide before the search ends.
         if stats["open"] >= before:
-            break
+            stats["open"] = state.where(F.col("status") == "open").count()
+            if stats["open"] >= before:
+                break
     return (state.where((F.col("status") == "hit") & (F.col("ptr") != F.col("node")))
             .select("node", F.col("ptr").alias("ancestor"), F.col("dist").alias("distance")))
 

@@ -66,7 +66,7 @@ def require_ok(check: DataFrame, extra_allowed=PASS_THROUGH) -> None:
     since those tables pass their further columns on to the report.
     """
     tolerated = F.col("expected_type").isNull() & F.col("table_name").isin(list(extra_allowed))
-    failed = check.where(~F.col("ok") & ~tolerated).limit(20).collect()
+    failed = check.where(~F.col("ok") & ~tolerated).collect()  # at most one row per declared column
     if failed:
         details = ", ".join(f"{r['table_name']}.{r['column_name']}" for r in failed)
         raise InputCheckError(f"inputs fail their declared schema or promises: {details}")

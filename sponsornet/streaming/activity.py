@@ -4,7 +4,7 @@ The order feed is a folder that new Parquet files land in. A Structured
 Streaming query reads it with the declared schema, and each micro-batch:
 
 1. reduces its own billed rows to partial sums per (country, week,
-   consumer) and stores them under ``partials/batch_id=<n>/``, overwriting
+   consumer, exchange rate) and stores them under ``partials/batch_id=<n>/``, overwriting
    that batch's folder, so a batch replayed after a failure replaces its
    earlier attempt instead of adding to it;
 2. recomputes the totals of exactly the weeks the batch touched from all
@@ -26,19 +26,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sponsornet.functions.columns import round_usd, to_usd
 from sponsornet.operators import consumers as cons
 from sponsornet.operators import network as net
-from sponsornet.operators.activity import ACTIVITY_KEY, attach_rate, billed_rows_in_periods
+from sponsornet.operators.activity import (ACTIVITY_KEY, attach_rate, billed_rows_in_periods, converted_sums,
+                                           sums_per_rate)
 from sponsornet.params import RunParams
 from sponsornet.schemas import SALES_ORDERS
 
 PARTIAL_SCHEMA = T.StructType([
     T.StructField("country_code", T.StringType()),
     T.StructField("consumer_id", T.LongType()),
-    T.StructField("order_count", T.LongType()),
-    T.StructField("usd_exact", T.DecimalType(38, 16)),
-    T.StructField("personal_volume", T.LongType()),
+    T.StructField("avg_rate", T.DecimalType(18, 6)),
+    T.StructField("flag_sum", T.LongType()),
+    T.StructField("price_sum", T.DecimalType(18, 2)),
+    T.StructField("volume_sum", T.LongType()),
     T.StructField("batch_id", T.LongType()),
     T.StructField("period_id", T.LongType()),
 ])
@@ -88,10 +89,7 @@ class StreamPaths:
 
 def _partial_sums(batch: DataFrame, periods: DataFrame, rates: DataFrame, params: RunParams) -> DataFrame:
     rows = attach_rate(billed_rows_in_periods(batch, periods, params), rates)
-    return rows.groupBy(*ACTIVITY_KEY).agg(
-        F.sum("order_flag").cast("long").alias("order_count"),
-        F.sum(to_usd("total_price", "avg_rate")).cast("decimal(38,16)").alias("usd_exact"),
-        F.sum("total_volume").cast("long").alias("personal_volume"))
+    return sums_per_rate(rows)
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -107,10 +105,10 @@ def activity_of_weeks(spark: SparkSession, paths: StreamPaths, weeks: list[int]
     partials = _read(spark, paths.partials, PARTIAL_SCHEMA)
     if weeks is not None:
         partials = partials.where(F.col("period_id").isin(weeks))
-    return partials.groupBy(*ACTIVITY_KEY).agg(
-        F.sum("order_count").cast("long").alias("order_count"),
-        round_usd(F.sum("usd_exact")).alias("sales_usd"),
-        F.sum("personal_volume").cast("long").alias("personal_volume"))
+    sums = partials.groupBy(*ACTIVITY_KEY, "avg_rate").agg(
+        F.sum("flag_sum").alias("flag_sum"), F.sum("price_sum").cast("decimal(18,2)").alias("price_sum"),
+        F.sum("volume_sum").alias("volume_sum"))
+    return converted_sums(sums)
 
 
 def _overwrite_weeks(df: DataFrame, path: str) -> None:
