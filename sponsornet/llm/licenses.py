@@ -9,7 +9,9 @@ of the same licence.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -18,9 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
-# Words that say nothing about licences.
-COMMON_WORDS = {"a", "all", "and", "any", "are", "as", "be", "by", "for", "in", "is", "it", "may", "not", "of", "or", "the",
-                "this", "to", "with", "you", "0", "1", "2", "3", "4"}
+# Words that ordinary paragraphs use too, the most frequent ones first.
+COMMON_WORDS = ("the of and to a in is it you for with this be as are by or not all any may can 1 2 3 4 0 use under person "
+                "work free public general copy later source code version available files file forms released either terms "
+                "software except project program library original").split()
 # Share of a known notice's words that a find must contain.
 MIN_OVERLAP = 0.7
 HASHED_FEATURES = 1 << 15
@@ -98,27 +101,33 @@ def _with_features(rows: DataFrame) -> DataFrame:
         rows.withColumn("terms", F.concat("words", pairs)))
 
 
-def _examples() -> list[tuple[str, str]]:
+def labelled_paragraphs() -> list[tuple[str, str]]:
     return [tuple(part.strip() for part in line.split("|")) for line in LABELLED.strip().split("\n")]
 
 
 def telling_words() -> list[str]:
     """Words of which every find has at least one.
 
-    A find shares ``MIN_OVERLAP`` of a known notice's words, so it must have
-    one of these as long as common words make up less than that of any notice.
+    A find may lack a few words of its known notice, but no more than
+    ``MIN_OVERLAP`` leaves over; one word more than that from each notice is
+    therefore enough to look for. The rarer a word is in ordinary
+    paragraphs, the sooner it is taken, so that few of them have any.
     """
-    notices = [set(re.findall(r"[^\W_]+", text.lower())) for name, text in _examples() if name != UNKNOWN]
-    if any(len(words & COMMON_WORDS) >= MIN_OVERLAP * len(words) for words in notices):
-        raise ValueError("a known notice has too few words of its own")
-    return sorted(set().union(*notices) - COMMON_WORDS)
+    notices = [set(re.findall(r"[^\W_]+", text.lower())) for name, text in labelled_paragraphs() if name != UNKNOWN]
+    shared = Counter(word for words in notices for word in words)
+    rank = {word: len(COMMON_WORDS) - n for n, word in enumerate(COMMON_WORDS)}
+    chosen = set()
+    for words in notices:
+        may_lack = len(words) - math.ceil(MIN_OVERLAP * len(words))
+        chosen |= set(sorted(words, key=lambda word: (rank.get(word, 0), -shared[word], word))[:may_lack + 1])
+    return sorted(chosen)
 
 
 def labelled_rows(spark: SparkSession) -> DataFrame:
     """The labelled paragraphs with their features; ``label`` numbers the licences by name."""
-    names = sorted({name for name, _ in _examples()})
+    names = sorted({name for name, _ in labelled_paragraphs()})
     rows = F.explode(F.array(*[F.struct(F.lit(float(names.index(name))).alias("label"), F.lit(text).alias("text"),
-                                        F.lit(n).alias("n")) for n, (name, text) in enumerate(_examples())]))
+                                        F.lit(n).alias("n")) for n, (name, text) in enumerate(labelled_paragraphs())]))
     return _with_features(spark.range(0, 1, 1, 1).select(rows.alias("x")).select("x.*", _words(F.col("x.text")).alias("words")))
 
 
@@ -131,7 +140,7 @@ def train(spark: SparkSession) -> tuple[LogisticRegressionModel, float]:
     """
     rows = labelled_rows(spark).cache()
     learner = LogisticRegression(regParam=0.002, maxIter=60)
-    other = float(sorted({name for name, _ in _examples()}).index(UNKNOWN))
+    other = float(sorted({name for name, _ in labelled_paragraphs()}).index(UNKNOWN))
     unknown, known = [0.0], []
     for fold in range(3):
         held = F.col("n") % 3 == fold
@@ -158,17 +167,19 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows are reported as often as they come.
     """
     model, least = train(docs.sparkSession)
-    names = sorted({name for name, _ in _examples()})
+    names = sorted({name for name, _ in labelled_paragraphs()})
     paragraphs = (docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("paragraph", "notice"))
-                  .withColumn("words", _words(F.col("notice")))
-                  .where(F.arrays_overlap("words", F.array(*map(F.lit, telling_words())))))
+                  .where(F.lower("notice").rlike(rf"(?:^|[^\p{{L}}\p{{N}}])(?:{'|'.join(telling_words())})(?:$|[^\p{{L}}\p{{N}}])"))
+                  .withColumn("words", _words(F.col("notice"))))
+    # Exploding the one set of probabilities keeps Spark from moving later filters, and with them the classifier, below
+    # the choice of paragraphs.
     scored = model.transform(_with_features(paragraphs)).select(
-        "doc_id", "paragraph", "notice", "words", vector_to_array("probability").alias("p"))
+        "doc_id", "paragraph", "notice", "words", F.explode(F.array(vector_to_array("probability"))).alias("p"))
     best = scored.withColumn("probability", F.array_max("p")).where(F.col("probability") >= least)
     named = (best.withColumn("license", F.get(F.array(*map(F.lit, names)), F.array_position("p", F.col("probability")).cast("int") - 1))
              .where(F.col("license") != UNKNOWN))
     known = F.array(*[F.struct(F.lit(name).alias("license"), _words(F.lit(text)).alias("words"))
-                      for name, text in _examples() if name != UNKNOWN])
+                      for name, text in labelled_paragraphs() if name != UNKNOWN])
     same = F.filter(known, lambda k: k["license"] == F.col("license"))
     shares = F.transform(same, lambda k: F.size(F.array_intersect(k["words"], F.col("words"))) / F.size(F.array_distinct(k["words"])))
     return (named.withColumn("overlap", F.array_max(shares)).where(F.col("overlap") >= MIN_OVERLAP)

@@ -2,10 +2,11 @@
 
 import os
 import random
+import re
 
 from pyspark.sql import functions as F
 
-from sponsornet.llm.licenses import license_notices
+from sponsornet.llm.licenses import MIN_OVERLAP, UNKNOWN, labelled_paragraphs, license_notices, telling_words
 from sponsornet.llm.line_runs import drop_repeated_lines, repeated_lines
 
 SCHEMA = "doc_id long, text string"
@@ -70,3 +71,11 @@ def test_stored_documents_give_exactly_their_notices(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     wanted = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).where("line rlike '(?i)licen[sc]e'").count()
     assert license_notices(docs).count() == wanted > 0
+
+
+def test_every_possible_find_has_a_telling_word():
+    telling = set(telling_words())
+    for license, text in labelled_paragraphs():
+        words = set(re.findall(r"[^\W_]+", text.lower()))
+        if license != UNKNOWN:
+            assert len(words - telling) < MIN_OVERLAP * len(words), text
