@@ -186,37 +186,42 @@ def leader_weekly_volume(metrics: DataFrame) -> DataFrame:
         F.sum("network_volume").cast("double").alias("volume"))
 
 
-def forecast_volume(weekly: DataFrame, periods: DataFrame, params: RunParams, fit_weeks: int = 26,
-                    horizon: int = 4, end_idx: int | None = None) -> DataFrame:
+def forecast_volume(weekly: DataFrame, periods: DataFrame, params: RunParams, leaders: DataFrame | None = None,
+                    half_life: int = 13, horizon: int = 4, end_idx: int | None = None) -> DataFrame:
     """Forecast each leader's weekly network volume ``horizon`` weeks past the window.
 
-    A least-squares line is fitted per leader to its last ``fit_weeks``
-    weeks (weeks without activity count as 0) and extended; forecasts are
-    floored at 0. The sums the fit needs come from one aggregation over the
-    leader's active weeks, since the sums over the week numbers are closed
-    forms, so no leader-by-week grid is built. ``end_idx`` moves the last
-    fitted week earlier, for back-testing.
+    A least-squares line is fitted per leader to all weeks since its first
+    volume (later weeks without activity count as 0) and extended; a week's
+    weight halves every ``half_life`` weeks back. Forecasts are floored at 0.
+    Every row of ``leaders`` gets a forecast, 0 without any volume; by default
+    the leaders are those in ``weekly``. Only active weeks are aggregated,
+    since the sums over the week numbers depend on their count alone.
+    ``end_idx`` moves the last fitted week earlier, for back-testing.
     """
     weeks = week_index(periods, params)
     last = weeks.agg(F.max("week_idx")).first()[0] if end_idx is None else end_idx
-    first = last - fit_weeks + 1
-    n = float(fit_weeks)
-    sum_x = n * (n - 1) / 2.0
-    sum_xx = (n - 1) * n * (2 * n - 1) / 6.0
+    decay = F.lit(0.5 ** (1.0 / half_life))
     idx = F.broadcast(weeks.select("period_id", "week_idx"))
-    recent = (weekly.join(idx, "period_id")
-              .where((F.col("week_idx") >= first) & (F.col("week_idx") <= last))
-              .withColumn("x", (F.col("week_idx") - first).cast("double")))
-    fit = recent.groupBy("leader_id").agg(F.sum("volume").alias("sy"),
-                                          F.sum(F.col("x") * F.col("volume")).alias("sxy"))
-    slope = (F.lit(n) * F.col("sxy") - F.lit(sum_x) * F.col("sy")) / F.lit(n * sum_xx - sum_x * sum_x)
-    fit = fit.select("leader_id", slope.alias("slope"),
-                     ((F.col("sy") - slope * F.lit(sum_x)) / F.lit(n)).alias("intercept"))
-    future = future_weeks(periods, params, last, horizon)
-    steps = fit.select("leader_id", "slope", "intercept",
-                       F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
-    out = steps.join(F.broadcast(future), "horizon", "left")
-    value = F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * (F.lit(n - 1) + F.col("horizon")))
+    past = (weekly.join(idx, "period_id").where(F.col("week_idx") <= last)
+            .withColumn("age", (F.lit(last) - F.col("week_idx")).cast("int")))
+    weighted = F.pow(decay, F.col("age")) * F.col("volume")
+    sums = past.groupBy("leader_id").agg(F.max("age").alias("oldest"), F.sum(weighted).alias("sy"),
+                                         F.sum(F.col("age") * weighted).alias("say"))
+
+    def over_ages(power: int):
+        return F.aggregate(F.sequence(F.lit(0), F.col("oldest")), F.lit(0.0),
+                           lambda total, age: total + F.pow(age, F.lit(power)) * F.pow(decay, age))
+
+    sums = sums.select("*", *[over_ages(power).alias(f"s{power}") for power in range(3)])
+    per_week_back = F.when(F.col("oldest") > 0, (F.col("s0") * F.col("say") - F.col("s1") * F.col("sy"))
+                           / (F.col("s0") * F.col("s2") - F.col("s1") * F.col("s1"))).otherwise(0.0)
+    fit = sums.withColumn("slope", -per_week_back).select(
+        "leader_id", "slope", ((F.col("sy") + F.col("slope") * F.col("s1")) / F.col("s0")).alias("level"))
+    if leaders is not None:
+        fit = leaders.select("leader_id").distinct().join(fit, "leader_id", "left").fillna(0.0, ["slope", "level"])
+    steps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    out = steps.join(F.broadcast(future_weeks(periods, params, last, horizon)), "horizon", "left")
+    value = F.greatest(F.lit(0.0), F.col("level") + F.col("slope") * F.col("horizon"))
     return out.select("leader_id", "period_id", F.col("horizon").cast("int"), value.alias("forecast_volume"))
 
 
@@ -237,7 +242,7 @@ def future_weeks(periods: DataFrame, params: RunParams, last_idx: int, horizon:
     return ranked.where(F.col("horizon") <= horizon)
 
 
-def forecast_backtest(weekly: DataFrame, periods: DataFrame, params: RunParams, fit_weeks: int = 26,
+def forecast_backtest(weekly: DataFrame, periods: DataFrame, params: RunParams, half_life: int = 13,
                       horizon: int = 4) -> dict:
     """Mean absolute error of the forecast and of repeating the last week, on held-out weeks.
 
@@ -247,7 +252,7 @@ def forecast_backtest(weekly: DataFrame, periods: DataFrame, params: RunParams,
     weeks = week_index(periods, params)
     last = weeks.agg(F.max("week_idx")).first()[0]
     cut = last - horizon
-    fc = forecast_volume(weekly, periods, params, fit_weeks, horizon, end_idx=cut)
+    fc = forecast_volume(weekly, periods, params, half_life=half_life, horizon=horizon, end_idx=cut)
     idx = F.broadcast(weeks.select("period_id", "week_idx"))
     actual = weekly.join(idx, "period_id").where(F.col("week_idx") > cut)
     leaders = fc.select("leader_id").distinct()

@@ -112,9 +112,8 @@ def first_purchase_weeks(orders: DataFrame, periods: DataFrame, params: RunParam
     weeks = periods.where(F.col("period_type_id") == F.lit(params.period_type))
     billed = valid_orders(orders.select("consumer_id", "order_ts", "status_id", "order_flag"),
                           params.statuses).where(F.col("order_ts").isNotNull())
-    placed = assign_period(billed, weeks)
-    return (placed.groupBy("consumer_id")
-            .agg(F.min_by("period_id", F.struct("order_ts", "period_id")).alias("first_period_id")))
+    first = assign_period(billed, weeks).groupBy("consumer_id").agg(F.min("order_ts").alias("order_ts"))
+    return assign_period(first, weeks).groupBy("consumer_id").agg(F.min("period_id").alias("first_period_id"))
 
 
 def first_purchase_discrepancy(given: DataFrame, computed: DataFrame) -> DataFrame:

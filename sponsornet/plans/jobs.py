@@ -8,6 +8,7 @@ with the stock reporting window (:data:`sponsornet.params.STANDARD_PARAMS`).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from sponsornet.operators import report as rep
 from sponsornet.functions.columns import to_usd
 from sponsornet.operators import consumers as cons
 from sponsornet.operators.calendar import assign_period, select_periods
-from sponsornet.params import CYCLE_PERIOD_TYPE, STANDARD_PARAMS, WEEK_PERIOD_TYPE
+from sponsornet.params import CYCLE_PERIOD_TYPE, STANDARD_PARAMS, WEEK_PERIOD_TYPE, RunParams
 from sponsornet.plans.weekly import REQUIRED_COLUMNS, WeeklyRun
 from sponsornet.operators import validate
 from sponsornet.session import work_dir
@@ -207,7 +208,13 @@ def mean_volume_by_segment(spark: SparkSession, location: str) -> DataFrame:
 
 def key_lookup(spark: SparkSession, location: str) -> DataFrame:
     """Classified activity of one week under a list of sponsors."""
-    return audit.lookup(_run(spark, location).classified, period_id=LOOKUP_WEEK,
+    inputs = load_inputs(spark, location, REQUIRED_COLUMNS)
+    start, end = (inputs.periods.where(F.col("period_id") == F.lit(LOOKUP_WEEK))
+                  .agg(F.min("start_date"), F.max("end_date")).first())
+    params = PARAMS
+    if start and end and PARAMS.start <= start <= end < PARAMS.end:
+        params = PARAMS.with_(start=start, end=end + dt.timedelta(days=1))
+    return audit.lookup(WeeklyRun(inputs, params).classified, period_id=LOOKUP_WEEK,
                         sponsor_id=LOOKUP_SPONSORS)
 
 
@@ -371,7 +378,8 @@ def leader_profile(spark: SparkSession, location: str) -> DataFrame:
     return _run(spark, location).profile
 
 
-def leader_network_report(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def leader_network_report(spark: SparkSession, location: str, output: str | None = None,
+                          params: RunParams = PARAMS, leaders: Sequence[int] | None = None) -> DataFrame:
     """The weekly leader network report, stored as a table and as CSV.
 
     Every input is read with its declared schema first, which rejects an
@@ -380,9 +388,11 @@ def leader_network_report(spark: SparkSession, location: str, output: str | None
     promises is the separate ``input_schema_check``). The report is written
     under ``output`` (a new folder under the checkpoint folder by default) as
     ``table/`` (Parquet) and ``csv/`` (CSV with a header); the stored table
-    is returned.
+    is returned. ``params`` sets the window and the date of ages; with
+    ``leaders`` the report covers these leaders alone.
     """
-    run = _run(spark, location)
+    chosen = None if leaders is None else spark.createDataFrame([(leader,) for leader in leaders], "leader_id long")
+    run = WeeklyRun(load_inputs(spark, location, REQUIRED_COLUMNS), params, chosen)
     for name in REPORT_INPUTS:
         run.inputs[name]
     report = run.report
@@ -394,13 +404,17 @@ def leader_network_report(spark: SparkSession, location: str, output: str | None
 
 
 def report_csv_export(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """The weekly report written as CSV and read back with the report's schema."""
-    report = _run(spark, location).report
-    path = f"{output or work_dir(spark, 'report-csv')}/csv"
-    csvio.write_csv(report, path)
+    """The weekly report written as CSV and read back; fails unless both hold the same rows."""
+    output = output or work_dir(spark, "report-csv")
+    stored = leader_network_report(spark, location, output)
+    return read_back(spark, f"{output}/csv", stored)
+
+
+def read_back(spark: SparkSession, path: str, report: DataFrame) -> DataFrame:
+    """The CSV at ``path`` with the schema of ``report``; an error unless it has the same rows, as often."""
     rows, failures = csvio.read_csv(spark, path, report.schema)
-    if not failures.isEmpty():
-        raise ValueError(f"report CSV at {path} did not read back cleanly")
+    if not (failures.isEmpty() and rows.exceptAll(report).isEmpty() and report.exceptAll(rows).isEmpty()):
+        raise ValueError(f"the CSV at {path} differs from the report")
     return rows
 
 
@@ -501,7 +515,7 @@ def order_version_audit(spark: SparkSession, location: str) -> DataFrame:
 def weekly_activity_current_orders(spark: SparkSession, location: str) -> DataFrame:
     """Weekly activity over the latest version of each order only."""
     i = _inputs(spark, location)
-    current = ords.latest_versions(i.sales_orders)
+    current = ords.latest_versions(i.sales_orders.select("order_id", "loaded_at", *REQUIRED_COLUMNS["sales_orders"]))
     return act.weekly_activity(current, i.periods, i.fx_rates, PARAMS)
 
 
@@ -610,4 +624,4 @@ def network_volume_forecast(spark: SparkSession, location: str) -> DataFrame:
     """Each report leader's network volume forecast for the four weeks after the window."""
     run = _run(spark, location)
     weekly = models.leader_weekly_volume(run.metrics)
-    return models.forecast_volume(weekly, run.inputs.periods, PARAMS)
+    return models.forecast_volume(weekly, run.inputs.periods, PARAMS, run.leaders)

@@ -56,12 +56,18 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.options(**WRITE_OPTIONS).mode(mode).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, malformed: str | None = None) -> DataFrame:
     """Read CSV with a header, every column as text, named from the header.
 
-    Unquoted empty fields are null; ``""`` is the empty string.
+    Unquoted empty fields are null; ``""`` is the empty string. With
+    ``malformed``, a column of that name holds the whole line where it has
+    more or fewer fields than the header, and null elsewhere.
     """
-    raw = spark.read.options(**READ_OPTIONS).csv(path)
+    reader = spark.read.options(**READ_OPTIONS)
+    raw = reader.csv(path)
+    if malformed:
+        raw = (reader.option("columnNameOfCorruptRecord", malformed)
+               .schema(T.StructType([*raw.schema.fields, T.StructField(malformed, T.StringType())])).csv(path))
     return raw.select(*[F.when(F.col(c) == F.lit(EMPTY_MARKER), F.lit("")).otherwise(F.col(c)).alias(c)
                         for c in raw.columns])
 
@@ -72,6 +78,8 @@ def _parse(raw: DataFrame, field: T.StructField, source: str):
         return value, F.lit(False)
     if isinstance(field.dataType, T.TimestampNTZType):
         parsed = F.try_to_timestamp(value, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")).cast("timestamp_ntz")
+    elif isinstance(field.dataType, T.DateType):
+        parsed = F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date")
     else:
         parsed = value.try_cast(field.dataType)
     return parsed, value.isNotNull() & parsed.isNull()
@@ -83,9 +91,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> tuple[Data
     Returns ``(rows, failures)``: ``rows`` holds the lines whose every field
     parses as its declared type; ``failures`` holds the other lines as text,
     with the names of the fields that did not parse. A field that does not
-    parse is never turned into a silent null.
+    parse is never turned into a silent null. A line with more or fewer fields
+    than the header fails too, and ``malformed_line`` holds all of it.
     """
-    raw = read_csv_text(spark, path)
+    raw = read_csv_text(spark, path, malformed="_malformed")
     names = schema.fieldNames()
     require_columns(raw, names, f"CSV at {path}")
     by_lower = {c.lower(): c for c in raw.columns}
@@ -94,9 +103,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> tuple[Data
         value, bad = _parse(raw, field, by_lower[field.name.lower()])
         parsed.append(value.alias(field.name))
         failed.append(F.when(bad, F.lit(field.name)))
-    checked = raw.select(*parsed, F.array_compact(F.array(*failed)).alias("_failed"),
+    checked = raw.select(*parsed, F.array_compact(F.array(*failed)).alias("_failed"), "_malformed",
                          *[F.col(by_lower[n.lower()]).alias(f"_raw_{n}") for n in names])
-    rows = checked.where(F.size("_failed") == 0).select(*names)
-    failures = checked.where(F.size("_failed") > 0).select(
-        *[F.col(f"_raw_{n}").alias(n) for n in names], F.col("_failed").alias("failed_columns"))
+    good = (F.size("_failed") == 0) & F.col("_malformed").isNull()
+    rows = checked.where(good).select(*names)
+    failures = checked.where(~good).select(
+        *[F.col(f"_raw_{n}").alias(n) for n in names], F.col("_failed").alias("failed_columns"),
+        F.col("_malformed").alias("malformed_line"))
     return rows, failures

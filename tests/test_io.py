@@ -5,10 +5,13 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
 
 from sponsornet.operators import changes as chg
 from sponsornet.operators import orders as ords
 from sponsornet.operators import validate
+from sponsornet.plans import jobs
 from sponsornet.schemas import DECLARED, LEADER_REPORT
 from sponsornet.sources import versioned
 from sponsornet.sources.csv import read_csv, write_csv
@@ -46,6 +49,19 @@ def test_csv_rows_that_do_not_parse_are_reported_not_nulled(spark):
     assert sorted(tuple(r["failed_columns"]) for r in failures.collect()) == [("customerid",), ("title_since",)]
 
 
+def test_csv_lines_of_the_wrong_length_are_reported_whole(spark):
+    path = os.path.join(fresh_dir(), "lengths.csv")
+    # Made-up export: one short line, one long line and a year in place of a date.
+    short, long = "bob,11,1,W1", "eva,12,1,W1,,Oro,2020-01-01,extra"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("name,customerid,periodid,period_description,rank_title,paid_rank,title_since\n")
+        f.write(f"ana,10,1,W1,,Oro,2020-01-01\n{short}\n{long}\nian,13,1,W1,,Oro,2020\n")
+    rows, failures = read_csv(spark, path, LEADER_REPORT)
+    assert rows.count() == 1
+    assert [r["customerid"] for r in rows.collect()] == [10]
+    assert {(r["name"], r["malformed_line"]) for r in failures.collect()} == {("bob", short), ("eva", long), ("ian", None)}
+
+
 def test_versioned_table_readers_see_the_latest_committed_version(spark):
     table = os.path.join(fresh_dir(), "t")
     versioned.publish(spark.createDataFrame([(1,)], "x int"), table)
@@ -146,3 +162,28 @@ def test_command_line_runs_a_job(spark, data_dir):
     assert main(["distinct_leaders", f"{data_dir}/sf0.001", out, "--format", "csv"]) == 0
     back, failures = read_csv(spark, out, spark.createDataFrame([], "leader_id long").schema)
     assert failures.count() == 0 and back.count() > 0
+
+
+def test_command_line_report_for_chosen_leaders_is_part_of_the_full_report(spark, data_dir):
+    from sponsornet.__main__ import main
+
+    folder, window = fresh_dir(), ["--start", "2024-01-02", "--end", "2024-07-02"]
+    assert main(["leader_network_report", f"{data_dir}/sf0.001", f"{folder}/full", *window]) == 0
+    full = spark.read.parquet(f"{folder}/full")
+    chosen = [r[0] for r in full.select("leader_id").distinct().orderBy("leader_id").limit(3).collect()]
+    assert main(["leader_network_report", f"{data_dir}/sf0.001", f"{folder}/part", *window,
+                 "--leaders", *map(str, chosen)]) == 0
+    part, want = spark.read.parquet(f"{folder}/part"), full.where(F.col("leader_id").isin(chosen))
+    assert 0 < part.count() == want.count() < full.count()
+    assert part.exceptAll(want).isEmpty()
+    with pytest.raises(SystemExit):
+        main(["distinct_leaders", f"{data_dir}/sf0.001", f"{folder}/none", *window])
+
+
+def test_a_csv_that_differs_from_the_report_is_an_error(spark):
+    report = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "leader_id long, name string")
+    path = os.path.join(fresh_dir(), "csv")
+    write_csv(report, path)
+    assert jobs.read_back(spark, path, report).count() == 3
+    with pytest.raises(ValueError, match="differs"):
+        jobs.read_back(spark, path, report.distinct())

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sponsornet.operators import models
-from sponsornet.params import RunParams
+from sponsornet.params import STANDARD_PARAMS, RunParams
+from sponsornet.plans.weekly import REQUIRED_COLUMNS, WeeklyRun
 from sponsornet.schemas import DECLARED
+from sponsornet.sources.tables import load_inputs
 
 D = dt.date
 PARAMS = RunParams(start=D(2021, 1, 4), end=D(2022, 1, 3))
@@ -32,6 +34,22 @@ def test_forecast_extends_a_straight_line_exactly(spark, periods):
         assert got[(2, h)][1] == pytest.approx(50.0)
 
 
+def test_every_leader_gets_a_forecast(spark, periods):
+    weekly = spark.createDataFrame([(1, 151, 7.0)], "leader_id long, period_id long, volume double")
+    leaders = spark.createDataFrame([(1,), (2,), (2,)], "leader_id long")
+    got = {(r["leader_id"], r["horizon"]): r["forecast_volume"]
+           for r in models.forecast_volume(weekly, periods, PARAMS, leaders).collect()}
+    assert got == {(leader, h): volume for leader, volume in ((1, 7.0), (2, 0.0)) for h in range(1, 5)}
+
+
+def test_forecast_beats_repeating_the_last_week_over_four_quarters(spark, data_dir):
+    run = WeeklyRun(load_inputs(spark, f"{data_dir}/sf0.01", REQUIRED_COLUMNS), STANDARD_PARAMS)
+    weekly = models.leader_weekly_volume(run.metrics).cache()
+    errors = [models.forecast_backtest(weekly, run.inputs.periods, STANDARD_PARAMS.with_(end=end))
+              for end in (D(2024, 2, 27), D(2024, 5, 28), D(2024, 8, 27), STANDARD_PARAMS.end)]
+    assert sum(e["forecast_mae"] for e in errors) < 0.9 * sum(e["naive_mae"] for e in errors), errors
+
+
 def test_inactivity_model_beats_the_majority_guess(spark, periods):
     # Made-up distributors: heavy buyers keep buying every week, light buyers buy a few weeks and stop.
     act_rows, dim_rows = [], []
