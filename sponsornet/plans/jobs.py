@@ -206,16 +206,16 @@ def mean_volume_by_segment(spark: SparkSession, location: str) -> DataFrame:
     return audit.segment_means(_run(spark, location).classified, PARAMS.distributor_label)
 
 
-def key_lookup(spark: SparkSession, location: str) -> DataFrame:
-    """Classified activity of one week under a list of sponsors."""
+def key_lookup(spark: SparkSession, location: str, week: int = LOOKUP_WEEK,
+               sponsors: Sequence[int] = LOOKUP_SPONSORS) -> DataFrame:
+    """Classified activity of one week under a list of sponsors; only that week's orders are read."""
     inputs = load_inputs(spark, location, REQUIRED_COLUMNS)
-    start, end = (inputs.periods.where(F.col("period_id") == F.lit(LOOKUP_WEEK))
+    start, end = (inputs.periods.where(F.col("period_id") == F.lit(week))
                   .agg(F.min("start_date"), F.max("end_date")).first())
     params = PARAMS
     if start and end and PARAMS.start <= start <= end < PARAMS.end:
         params = PARAMS.with_(start=start, end=end + dt.timedelta(days=1))
-    return audit.lookup(WeeklyRun(inputs, params).classified, period_id=LOOKUP_WEEK,
-                        sponsor_id=LOOKUP_SPONSORS)
+    return audit.lookup(WeeklyRun(inputs, params).classified, period_id=week, sponsor_id=tuple(sponsors))
 
 
 def buyer_demographics_by_week(spark: SparkSession, location: str) -> DataFrame:

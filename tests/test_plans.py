@@ -4,6 +4,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from sponsornet.plans import jobs
 
@@ -41,3 +42,14 @@ def test_order_scan_gets_the_window_and_only_needed_columns(spark, data_dir):
     assert "In(status_id" in pushed
     assert "remarks" not in read and "loaded_at" not in read and "order_id" not in read
     assert "BroadcastHashJoin" in text
+
+
+def test_lookup_of_one_week_equals_the_full_activity_filtered(spark, data_dir):
+    location = f"{data_dir}/sf0.01"
+    full = jobs.classified_sales(spark, location).cache()
+    busiest = [r["sponsor_id"] for r in full.groupBy("sponsor_id").count().orderBy(F.desc("count"), "sponsor_id").limit(30).collect()]
+    for week in (full.agg(F.min("period_id")).first()[0], full.agg(F.max("period_id")).first()[0]):
+        want = full.where((F.col("period_id") == week) & F.col("sponsor_id").isin(busiest))
+        got = jobs.key_lookup(spark, location, week, busiest)
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).isEmpty()
