@@ -19,16 +19,13 @@ from sponsornet.session import materialize, materialize_counted
 BLANKS = r"[\x20\x09-\x0D]+"
 GROUP = ["lang", "source"]
 
-# Each feature with the spread that is always tolerated, also where a group's documents do not vary at all.
-FEATURES = {
-    "word_length": 0.10,
-    "symbols": 0.15,
-    "capitals": 0.10,
-    "repetition": 0.15,
-    "repeated_lines": 0.15,
-}
-# A squared distance beyond this is an outlier: normal data pass it once in about 10^10 documents.
-MAX_DISTANCE_SQ = 55.0
+FEATURES = ["word_length", "symbols", "capitals", "repetition", "repeated_lines"]
+# Standard deviation that is always tolerated in each feature, also where a group's documents do not vary at all.
+LEAST_SPREAD = 0.08
+# A squared distance beyond this is an outlier: the 99.99% quantile of the chi-square distribution with five degrees of freedom.
+MAX_DISTANCE_SQ = 25.74
+# Words and lines added to every text where repeats are counted, so that a single repeat in a short text is no outlier.
+ADDED_WORDS, ADDED_LINES = 200, 20
 # The median of the squared distance for normal data with five features.
 NORMAL_MEDIAN_SQ = 4.351
 # Share of a group's documents that the estimate rests on, and how often it is refined.
@@ -86,18 +83,18 @@ def features(stats: DataFrame) -> DataFrame:
         "word_length": F.log(F.greatest("word_chars", F.lit(1)) / words),
         "symbols": F.sqrt(F.col("n_symbols") / words),
         "capitals": F.sqrt(F.col("n_capitals") / F.greatest("word_chars", F.lit(1))),
-        "repetition": F.sqrt(F.col("n_repeat_words") / words),
-        "repeated_lines": F.sqrt(F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))),
+        "repetition": F.sqrt(F.col("n_repeat_words") / (F.col("n_words") + ADDED_WORDS)),
+        "repeated_lines": F.sqrt(F.col("n_dup_lines") / (F.col("n_lines") + ADDED_LINES)),
     })
 
 
 def _inverse_root(spread: DataFrame) -> DataFrame:
     """Per group the mean and ``w_i_j``, the inverse of the covariance's Cholesky factor."""
-    names = list(FEATURES)
+    names = FEATURES
     out = spread
-    for i, name in enumerate(names):
+    for i in range(len(names)):
         for j in range(i + 1):
-            value = F.col(f"c_{i}_{j}") + (F.lit(FEATURES[name] ** 2) if i == j else F.lit(0.0))
+            value = F.col(f"c_{i}_{j}") + (F.lit(LEAST_SPREAD ** 2) if i == j else F.lit(0.0))
             for k in range(j):
                 value = value - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
             out = out.withColumn(f"l_{i}_{j}", F.sqrt(F.greatest(value, F.lit(1e-12))) if i == j
@@ -116,7 +113,7 @@ def _inverse_root(spread: DataFrame) -> DataFrame:
 
 def _distance_sq():
     """Squared Mahalanobis distance of a row joined with its group's estimate."""
-    names = list(FEATURES)
+    names = FEATURES
     return sum(F.pow(sum(F.col(f"w_{i}_{j}") * (F.col(names[j]) - F.col(f"m_{j}")) for j in range(i + 1)), F.lit(2))
                for i in range(len(names)))
 
@@ -134,7 +131,7 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     estimate from them; each step lowers the covariance's determinant.
     ``scale`` makes distances comparable with those of normal data.
     """
-    names = list(FEATURES)
+    names = FEATURES
     pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
     start = rows.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("n"),

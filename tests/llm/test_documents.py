@@ -1,6 +1,7 @@
 """Deduplication, quality rules and packing on small tables made up for the tests."""
 
 import hashlib
+import os
 import random
 import re
 
@@ -183,6 +184,15 @@ def test_outliers_are_rejected_and_usual_documents_kept(spark):
     assert drop_poor_quality(docs(spark, clean + junk)).count() == 300
 
 
+def test_labelled_junk_goes_and_good_documents_stay(spark, data_dir):
+    stored = spark.read.parquet(os.path.join(data_dir, "sf0.1", "documents.parquet"))
+    labels = spark.read.parquet(os.path.join(data_dir, "sf0.1", "labels.parquet"))
+    judged = quality.quality_verdicts(stored).where(~F.col("base_failed")).join(labels, "doc_id")
+    kept = {(r["quality"], r["kept"]): r["count"] for r in judged.groupBy("quality", "kept").count().collect()}
+    assert kept.get((0, True), 0) == 0 < kept[0, False]
+    assert kept.get((1, False), 0) <= kept[1, True] / 1000
+
+
 def test_pieces_hold_every_token_once(spark):
     from tokenizers import Tokenizer
 
