@@ -29,7 +29,7 @@ ADDED_WORDS, ADDED_LINES = 200, 20
 # The median of the squared distance for normal data with five features.
 NORMAL_MEDIAN_SQ = 4.351
 # Share of a group's documents that the estimate rests on, and how often it is refined.
-CORE_SHARE = 0.75
+CORE_SHARE = 0.5
 STEPS = 6
 # A language's sources with fewer usable documents share one estimate; without this many, there is none.
 MIN_GROUP = 50
@@ -126,25 +126,24 @@ def _bin(distance_sq):
 def robust_estimates(rows: DataFrame) -> DataFrame:
     """Per ``lang`` and ``source`` the robust mean, inverse root of the covariance and ``scale``.
 
-    Starts from the median and the spread around it, then repeatedly keeps
-    the ``CORE_SHARE`` of documents closest to the estimate and takes the
-    estimate from them; each step lowers the covariance's determinant.
+    Starts from the median and the median deviation from it, then repeatedly
+    keeps the ``CORE_SHARE`` of documents closest to the estimate and takes
+    the estimate from them; each step lowers the covariance's determinant.
     ``scale`` makes distances comparable with those of normal data.
     """
     names = FEATURES
     pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
-    start = rows.groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.percentile(F.round(n, 2), 0.5).alias(f"m_{i}") for i, n in enumerate(names)],
-        *[F.percentile(F.round(n, 2), 0.75).alias(f"u_{i}") for i, n in enumerate(names)],
-        *[F.percentile(F.round(n, 2), 0.25).alias(f"d_{i}") for i, n in enumerate(names)])
-    start = start.where(F.col("n") >= MIN_GROUP).select(
-        *GROUP, *[f"m_{i}" for i in range(len(names))],
-        *[(F.pow((F.col(f"u_{i}") - F.col(f"d_{i}")) / 1.349, F.lit(2)) if i == j else F.lit(0.0)).alias(f"c_{i}_{j}")
-          for i, j in pairs])
-    estimate, seen = materialize_counted(_inverse_root(start))
+    centre = rows.groupBy(*GROUP).agg(
+        F.count(F.lit(1)).alias("n"), *[F.percentile(F.round(n, 3), 0.5).alias(f"m_{i}") for i, n in enumerate(names)])
+    centre, seen = materialize_counted(centre.where(F.col("n") >= MIN_GROUP).drop("n"))
     # One row per group: with few groups, the rows of a large source need not meet in one task.
     beside = F.broadcast if seen["rows"] <= BROADCAST_MAX_ROWS else (lambda groups: groups)
+    away = rows.join(beside(centre), GROUP).groupBy(*GROUP).agg(
+        *[F.percentile(F.round(F.abs(F.col(n) - F.col(f"m_{i}")), 3), 0.5).alias(f"d_{i}") for i, n in enumerate(names)])
+    # For normal data the standard deviation is 1.4826 times the median deviation.
+    estimate = materialize(_inverse_root(centre.join(away, GROUP).select(
+        *GROUP, *[f"m_{i}" for i in range(len(names))],
+        *[(F.pow(1.4826 * F.col(f"d_{i}"), F.lit(2)) if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i, j in pairs])))
     for _ in range(STEPS):
         near = rows.join(beside(estimate), GROUP).select(*GROUP, *names, _bin(_distance_sq()).alias("bin"))
         core = near.groupBy(*GROUP).agg(F.percentile("bin", CORE_SHARE).alias("most"))

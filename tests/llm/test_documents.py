@@ -193,6 +193,16 @@ def test_labelled_junk_goes_and_good_documents_stay(spark, data_dir):
     assert kept.get((1, False), 0) <= kept[1, True] / 1000
 
 
+def test_a_source_with_much_junk_loses_all_of_it(spark):
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(rng.randint(60, 300)))
+             for _ in range(300)]
+    # Made-up junk: four in ten texts have a symbol after every word or look like a menu.
+    texts = [t if i % 5 > 1 else ("### " if i % 5 else " | ").join(t.split()) for i, t in enumerate(texts)]
+    got = by_id(quality.quality_verdicts(docs(spark, texts)))
+    assert [got[i]["kept"] for i in range(300)] == [i % 5 > 1 for i in range(300)]
+
+
 def test_pieces_hold_every_token_once(spark):
     from tokenizers import Tokenizer
 
