@@ -4,7 +4,8 @@ Every text gets a few statistics from built-in functions. For each language
 and source the minimum covariance determinant estimate finds the half of its
 documents that lie closest together and takes their mean and covariance, so
 junk does not distort what counts as usual there. Documents far from it, by
-Mahalanobis distance, are rejected. Every step is an aggregation of all
+Mahalanobis distance, are rejected. Small sources and languages use a wider
+estimate. Every step is an aggregation of all
 documents per group; only one row per group is kept between steps.
 """
 
@@ -17,7 +18,9 @@ from sponsornet.operators.common import BROADCAST_MAX_ROWS, broadcast_if_small
 from sponsornet.session import materialize, materialize_counted
 
 BLANKS = r"[\x20\x09-\x0D]+"
-GROUP = ["lang", "source"]
+# An estimate's documents: one source of a language, a whole language (empty source), or all (both empty).
+GROUP = ["level", "lang", "source"]
+ALL, LANGUAGE, SOURCE = range(3)
 
 FEATURES = ["word_length", "symbols", "capitals", "repetition", "repeated_lines"]
 # Standard deviation that is always tolerated in each feature, also where a group's documents do not vary at all.
@@ -31,7 +34,7 @@ NORMAL_MEDIAN_SQ = 4.351
 # Share of a group's documents that the estimate rests on, and how often it is refined.
 CORE_SHARE = 0.5
 STEPS = 6
-# A language's sources with fewer usable documents share one estimate; without this many, there is none.
+# Sources with fewer usable documents are judged by their whole language, and such languages by all documents.
 MIN_GROUP = 50
 
 
@@ -124,7 +127,7 @@ def _bin(distance_sq):
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
-    """Per ``lang`` and ``source`` the robust mean, inverse root of the covariance and ``scale``.
+    """Per group of ``rows`` the robust mean, inverse root of the covariance and ``scale``.
 
     Starts from the median and the median deviation from it, then repeatedly
     keeps the ``CORE_SHARE`` of documents closest to the estimate and takes
@@ -134,8 +137,8 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     names = FEATURES
     pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
     centre = rows.groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("n"), *[F.percentile(F.round(n, 3), 0.5).alias(f"m_{i}") for i, n in enumerate(names)])
-    centre, seen = materialize_counted(centre.where(F.col("n") >= MIN_GROUP).drop("n"))
+        *[F.percentile(F.round(n, 3), 0.5).alias(f"m_{i}") for i, n in enumerate(names)])
+    centre, seen = materialize_counted(centre)
     # One row per group: with few groups, the rows of a large source need not meet in one task.
     beside = F.broadcast if seen["rows"] <= BROADCAST_MAX_ROWS else (lambda groups: groups)
     away = rows.join(beside(centre), GROUP).groupBy(*GROUP).agg(
@@ -157,25 +160,49 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
         "scale", F.least(F.lit(1.0), NORMAL_MEDIAN_SQ / F.exp(F.col("bin") / 50))).drop("bin")
 
 
+def _levels(rows: DataFrame) -> DataFrame:
+    """Per ``lang`` and ``source`` the ``level`` it is judged at, and which wider estimates its documents are needed for."""
+    sources = materialize(rows.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("usable")))
+    small = F.col("usable") < MIN_GROUP
+    languages = sources.groupBy("lang").agg(F.sum("usable").alias("in_language"), F.max(small).alias("any_small"))
+    few = F.col("in_language") < MIN_GROUP
+    for_all = not languages.where(few).isEmpty()
+    return sources.join(broadcast_if_small(languages), "lang").select(
+        "lang", "source", F.when(~small, SOURCE).when(~few, LANGUAGE).otherwise(ALL).alias("level"),
+        (F.col("any_small") & ~few).alias("for_language"), F.lit(for_all).alias("for_all"))
+
+
+def _members(rows: DataFrame) -> DataFrame:
+    """The features of every row, once for each group whose estimate it belongs to."""
+    def group(level, lang, source):
+        return F.struct(F.lit(level).alias("level"), lang.alias("lang"), source.alias("source"))
+
+    groups = F.array(F.when(F.col("level") == SOURCE, group(SOURCE, F.col("lang"), F.col("source"))),
+                     F.when(F.col("for_language"), group(LANGUAGE, F.col("lang"), F.lit(""))),
+                     F.when(F.col("for_all"), group(ALL, F.lit(""), F.lit(""))))
+    return (rows.select(F.explode(F.filter(groups, lambda x: x.isNotNull())).alias("group"), *FEATURES)
+            .select("group.*", *FEATURES))
+
+
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its statistics, ``base_failed``, ``distance_sq`` and ``kept``.
 
     ``base_failed``: fewer than 50 words, or more than half of the words in
     repeated three-word windows. Other documents are kept unless they are
     outliers of their language and source (missing ones count as empty
-    names; a language's small sources are taken together). Groups too small
-    for an estimate keep all of these; their ``distance_sq`` is null. An empty
-    table gives an empty result.
+    names). Documents of small sources are compared with their whole language,
+    those of small languages with all documents. An empty table gives an empty
+    result.
     """
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = materialize(features(text_statistics(docs, id_col, text_col))
                        .withColumn("base_failed", base_failed)
-                       .fillna("", GROUP).drop("n_lines", "n_capitals"))
-    small = (rows.groupBy(*GROUP).agg(F.count_if(~F.col("base_failed")).alias("usable"))
-             .where(F.col("usable") < MIN_GROUP).select(*GROUP, F.lit(True).alias("small")))
-    rows = (rows.join(broadcast_if_small(small), GROUP, "left")
-            .withColumn("source", F.when(F.col("small"), F.lit("")).otherwise(F.col("source"))).drop("small"))
-    joined = rows.join(broadcast_if_small(robust_estimates(rows.where(~F.col("base_failed")))), GROUP, "left")
+                       .fillna("", ["lang", "source"]).drop("n_lines", "n_capitals"))
+    rows = rows.join(broadcast_if_small(_levels(rows)), ["lang", "source"])
+    estimates = robust_estimates(materialize(_members(rows.where(~F.col("base_failed")))))
+    own = rows.withColumns({"source": F.when(F.col("level") == SOURCE, F.col("source")).otherwise(""),
+                            "lang": F.when(F.col("level") != ALL, F.col("lang")).otherwise("")})
+    joined = own.join(broadcast_if_small(estimates), GROUP, "left")
     return joined.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.coalesce(F.col("scale") * _distance_sq(), F.lit(0.0)) <= MAX_DISTANCE_SQ))

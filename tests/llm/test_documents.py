@@ -203,6 +203,20 @@ def test_a_source_with_much_junk_loses_all_of_it(spark):
     assert [got[i]["kept"] for i in range(300)] == [i % 5 > 1 for i in range(300)]
 
 
+def test_small_sources_and_languages_are_judged_too(spark):
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(120)) for _ in range(240)]
+    # Made-up junk: every fourth text has a symbol after every word.
+    texts = [t if i % 4 else "### ".join(t.split()) for i, t in enumerate(texts)]
+    place = F.when(F.col("doc_id") < 20, "rare").otherwise("en")
+    frame = docs(spark, texts).withColumn("lang", place).withColumn(
+        "source", F.when(F.col("doc_id") < 40, "small").otherwise("large"))
+    for part in (frame, frame.where("doc_id < 20")):
+        got = part.count(), by_id(quality.quality_verdicts(part))
+        assert got[0] == len(got[1])
+        assert all(r["kept"] == (i % 4 > 0) and r["distance_sq"] is not None for i, r in got[1].items())
+
+
 def test_pieces_hold_every_token_once(spark):
     from tokenizers import Tokenizer
 
