@@ -56,6 +56,14 @@ def test_texts_lose_later_copies_only(spark):
     assert drop_repeated_lines(frame.limit(0)).count() == 0
 
 
+def test_a_repeated_row_keeps_its_first_copy(spark):
+    passage = "\n".join(f"line {i} of a passage that is repeated word for word" for i in range(6))
+    rows = [(1, passage), (1, passage), (1, f"other\n{passage}"), (None, f"{passage}\nlast"), (1, "a\nb\nc")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA).coalesce(1)).collect()
+    assert sorted((r["text"], r["lines_removed"]) for r in got) == [
+        ("", 6), ("a\nb\nc", 0), ("last", 6), (passage, 0), ("other", 6)]
+
+
 def test_notices_are_found_and_other_paragraphs_left_alone(spark):
     texts = ["First line.\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.\nThe end of the story.",
              "This work is licensed under the GNU General Public License, version 3.", "Licensed under CC BY-NC 4.0.",
