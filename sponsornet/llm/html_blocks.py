@@ -65,6 +65,16 @@ LABELLED = """
  0  35 0.2  20 0.0  30 0.0  1
  0  55 0.0   0 0.0   0 0.0  1
  0  22 0.0   5 0.0  40 0.0  1
+ 0  30 0.0  25 0.0  18 0.0  1
+ 0  20 0.0  45 0.0   4 0.0  1
+ 0  24 0.0  30 0.0   2 1.0  1
+ 0  16 0.0  12 0.0  20 0.0  1
+ 0  45 0.0  60 0.0   5 0.0  1
+ 0  14 0.0   3 0.0  16 0.0  1
+ 0  12 0.0  20 0.0   3 0.0  1
+ 0  11 0.0  14 0.0  11 0.0  1
+ 0  18 0.0   2 1.0  12 0.0  1
+ 0  38 0.1  15 0.0   0 0.0  1
  0   2 1.0   2 1.0   3 1.0  0
  0   1 1.0   0 0.0   1 1.0  0
  0   3 1.0   4 1.0   7 0.0  0
@@ -91,6 +101,12 @@ LABELLED = """
 -1  22 0.3  12 0.0   8 1.0  0
 -1  60 0.0   2 0.0  75 0.0  0
 -1   1 0.0   1 0.0   1 0.0  0
+-1 150 0.0 200 0.0   3 1.0  0
+-1  60 0.0  90 0.0  12 0.0  0
+-1  52 0.0   4 0.0   2 0.0  0
+-1  95 0.0   3 1.0  18 0.0  0
+-1 240 0.0  70 0.0   0 0.0  0
+-1  30 0.0  25 0.0  28 0.0  0
 """
 
 
@@ -111,10 +127,12 @@ class _Blocks(HTMLParser):
             return around
         if tag in AROUND_TAGS or (tag == "header" and around != 1):
             return -1
+        if tag in ARTICLE_TAGS:
+            return 1  # its classes often name what stands beside or below it
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         if named and AROUND_WORDS & set(re.findall("[a-z]+", named.lower())):
             return -1
-        return 1 if tag in ARTICLE_TAGS else around
+        return around
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:

@@ -80,6 +80,22 @@ def test_pages_without_marked_articles_are_judged_by_words_and_links():
     assert main_text(f"<div><ul>{links}</ul></div><p>{prose}</p><p>{prose}</p><ul>{links}</ul>") == f"{prose}{prose}".strip()
 
 
+def test_short_paragraphs_of_unmarked_pages_stay_and_long_comments_go():
+    menu = "<div class='menu'><a href='/a'>Start</a></div>"
+    for sizes in ([12, 15, 20, 14], [30, 12], [47, 21, 18], [60, 16, 40]):
+        texts = [" ".join(f"w{i}x{n}" for n in range(size)) for i, size in enumerate(sizes)]
+        page = menu + "".join(f"<div>{t}</div>" for t in texts)
+        assert main_text(f"{page}<div>All rights reserved</div>") == " ".join(texts), sizes
+        for size in (20, 48, 150):
+            comments = f"<div class='comments'><p>{'made up ' * size}</p><p>Short one</p></div>"
+            assert main_text(page + comments) == " ".join(texts), (sizes, size)
+
+
+def test_classes_of_an_article_do_not_hide_it():
+    for start, end in (("<main class='content with-sidebar'>", "</main>"), ("<article class='post has-comments'>", "</article>")):
+        assert main_text(f"{start}<p>Few words.</p><div class='sidebar'>More</div><p>The end.</p>{end}") == "Few words. The end."
+
+
 def test_the_tree_holds_on_labelled_blocks_it_has_not_seen():
     table = np.array([line.split() for line in LABELLED.strip().split("\n")], dtype=float)
     right = 0
