@@ -1,7 +1,8 @@
 """Licence notices in texts: a paragraph classifier whose finds are confirmed against known notices.
 
 A logistic regression over hashed words and word pairs is trained on the
-labelled paragraphs below and scores every paragraph (line) of every document.
+labelled paragraphs below and scores the lines of every document, alone and
+joined with the next ones of their paragraph, since notices are often wrapped.
 The least probability that counts as a find is calibrated on paragraphs the
 classifier has not seen. A find must also contain most words of a known notice
 of the same licence.
@@ -27,6 +28,8 @@ COMMON_WORDS = ("the of and to a in is it you for with this be as are by or not
 # Share of a known notice's words that a find must contain.
 MIN_OVERLAP = 0.7
 HASHED_FEATURES = 1 << 15
+# Most lines that a wrapped notice is looked for in; at 40 characters a line, the longest known one takes four.
+MAX_LINES = 4
 
 # Licence (SPDX identifier) and a notice that names it; "unknown" for paragraphs that are no notice.
 LABELLED = """
@@ -157,24 +160,60 @@ def train(spark: SparkSession) -> tuple[LogisticRegressionModel, float]:
     return model, min(max(least, max(unknown)), 0.9)
 
 
+def _passages(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every 1 to ``MAX_LINES`` lines of a paragraph that have a telling word, with ``row``, first line and ``lines``."""
+    telling = rf"(?:^|[^\p{{L}}\p{{N}}])(?:{'|'.join(telling_words())})(?:$|[^\p{{L}}\p{{N}}])"
+    split = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
+                        F.split(text_col, "\n").alias("text_lines"))
+    # 2: a telling word, 1: other words, 0: the end of a paragraph.
+    marked = split.withColumn("marks", F.transform("text_lines", lambda line: F.when(F.lower(line).rlike(telling), 2).when(
+        line.rlike(r"[\p{L}\p{N}]"), 1).otherwise(0))).where(F.array_contains("marks", 2))
+
+    def passages(size):
+        def passage(line, n):
+            marks = F.slice("marks", n + 1, F.lit(size))
+            fits = (F.size(marks) == size) & (F.array_max(marks) == 2) & (F.array_min(marks) > 0)
+            return F.when(fits, F.struct(n.alias("paragraph"), F.lit(size).alias("lines")))
+        return F.filter(F.transform("marks", passage), lambda x: x.isNotNull())
+
+    places = F.concat(*[passages(size) for size in range(1, MAX_LINES + 1)])
+    cut = F.transform(places, lambda x: F.struct(x["paragraph"].alias("paragraph"), x["lines"].alias("lines"), F.array_join(
+        F.slice("text_lines", x["paragraph"] + 1, x["lines"]), "\n").alias("notice")))
+    return marked.select("row", "doc_id", F.explode(cut).alias("x")).select("row", "doc_id", "x.*")
+
+
+def _apart(finds: DataFrame) -> DataFrame:
+    """The finds of each row that share no line: single lines first, then those closest to a known notice."""
+    fields = ["paragraph", "license", "probability", "overlap", "notice"]
+    ordered = F.sort_array(F.collect_list(F.struct(
+        (F.col("lines") > 1).alias("wrapped"), (-F.col("overlap")).alias("far"), "lines", *fields)))
+    grouped = finds.groupBy("row").agg(F.first("doc_id").alias("doc_id"), ordered.alias("finds"))
+
+    def add(chosen, x):
+        shared = F.exists(chosen, lambda y: (x["paragraph"] < y["paragraph"] + y["lines"])
+                          & (y["paragraph"] < x["paragraph"] + x["lines"]))
+        return F.when(shared, chosen).otherwise(F.concat(chosen, F.array(x)))
+
+    chosen = F.aggregate("finds", F.slice("finds", 1, 0), add)
+    return grouped.select("doc_id", F.explode(chosen).alias("x")).select("doc_id", *[f"x.{name}" for name in fields])
+
+
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per paragraph of ``docs`` that is a licence notice.
+    """One row per licence notice in ``docs``, on one line or wrapped over up to ``MAX_LINES``.
 
-    Columns: ``doc_id``, ``paragraph`` (line number from 0), ``license``,
+    Columns: ``doc_id``, ``paragraph`` (its first line, from 0), ``license``,
     ``probability``, ``overlap`` with the closest known notice, and
-    ``notice``, the paragraph itself. Missing and blank texts have none; an
+    ``notice``, its lines. Missing and blank texts have none; an
     empty table gives an empty result; other columns are ignored. Repeated
     rows are reported as often as they come.
     """
     model, least = train(docs.sparkSession)
     names = sorted({name for name, _ in labelled_paragraphs()})
-    paragraphs = (docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("paragraph", "notice"))
-                  .where(F.lower("notice").rlike(rf"(?:^|[^\p{{L}}\p{{N}}])(?:{'|'.join(telling_words())})(?:$|[^\p{{L}}\p{{N}}])"))
-                  .withColumn("words", _words(F.col("notice"))))
+    paragraphs = _passages(docs, id_col, text_col).withColumn("words", _words(F.col("notice")))
     # Exploding the one set of probabilities keeps Spark from moving later filters, and with them the classifier, below
     # the choice of paragraphs.
     scored = model.transform(_with_features(paragraphs)).select(
-        "doc_id", "paragraph", "notice", "words", F.explode(F.array(vector_to_array("probability"))).alias("p"))
+        "row", "doc_id", "paragraph", "lines", "notice", "words", F.explode(F.array(vector_to_array("probability"))).alias("p"))
     best = scored.withColumn("probability", F.array_max("p")).where(F.col("probability") >= least)
     named = (best.withColumn("license", F.get(F.array(*map(F.lit, names)), F.array_position("p", F.col("probability")).cast("int") - 1))
              .where(F.col("license") != UNKNOWN))
@@ -182,5 +221,4 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                       for name, text in labelled_paragraphs() if name != UNKNOWN])
     same = F.filter(known, lambda k: k["license"] == F.col("license"))
     shares = F.transform(same, lambda k: F.size(F.array_intersect(k["words"], F.col("words"))) / F.size(F.array_distinct(k["words"])))
-    return (named.withColumn("overlap", F.array_max(shares)).where(F.col("overlap") >= MIN_OVERLAP)
-            .select("doc_id", "paragraph", "license", "probability", "overlap", "notice"))
+    return _apart(named.withColumn("overlap", F.array_max(shares)).where(F.col("overlap") >= MIN_OVERLAP))

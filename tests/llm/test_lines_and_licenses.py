@@ -75,6 +75,21 @@ def test_notices_are_found_and_other_paragraphs_left_alone(spark):
     assert license_notices(frame.limit(0)).count() == 0
 
 
+def test_wrapped_notices_are_found_once(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal\n"
+           "in the Software without restriction, including without limitation the rights")
+    gpl = ("This program is free software: you can redistribute it and/or modify\n"
+           "it under the terms of the GNU General Public License as published by\n"
+           "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.")
+    texts = [f"Title\n\n{mit}\n\nThe end.", f"{gpl}\n\nThe story begins here.", "# " + gpl.replace("\n", "\n# "),
+             "Released under the MIT License.\nLicensed under the Apache License, Version 2.0."]
+    rows = license_notices(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in rows) == [
+        (0, "MIT"), (1, "GPL-3.0"), (2, "GPL-3.0"), (3, "Apache-2.0"), (3, "MIT")]
+    assert all(r["notice"] in texts[r["doc_id"]] for r in rows)
+
+
 def test_stored_documents_give_exactly_their_notices(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     wanted = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).where("line rlike '(?i)licen[sc]e'").count()
