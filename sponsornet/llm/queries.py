@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sponsornet.llm.exact import exact_copies
+from sponsornet.llm.filter_audit import filter_effects
 from sponsornet.llm.html_blocks import extract_text
 from sponsornet.llm.licenses import license_notices
 from sponsornet.llm.line_runs import drop_repeated_lines
@@ -80,3 +81,8 @@ def document_licenses(spark: SparkSession, location: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, location: str) -> DataFrame:
     """Every document without later copies of line runs of 50 or more words that occur before."""
     return drop_repeated_lines(_table(spark, location, "documents"), min_words=50)
+
+
+def filter_interactions(spark: SparkSession, location: str) -> DataFrame:
+    """What five document filters remove, alone and after each other, per language and order of the filters."""
+    return filter_effects(_table(spark, location, "documents"), _table(spark, location, "labels"))
