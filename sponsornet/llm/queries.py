@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sponsornet.llm.exact import exact_copies
 from sponsornet.llm.filter_audit import filter_effects
 from sponsornet.llm.html_blocks import extract_text
+from sponsornet.llm.jaccard import jaccard_components
 from sponsornet.llm.licenses import license_notices
 from sponsornet.llm.line_runs import drop_repeated_lines
 from sponsornet.llm.packing import pack
@@ -86,3 +87,8 @@ def documents_without_repeated_lines(spark: SparkSession, location: str) -> Data
 def filter_interactions(spark: SparkSession, location: str) -> DataFrame:
     """What five document filters remove, alone and after each other, per language and order of the filters."""
     return filter_effects(_table(spark, location, "documents"), _table(spark, location, "labels"))
+
+
+def similar_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their five-word shingles."""
+    return jaccard_components(_table(spark, location, "documents"), shingle_words=5, percent=80)
