@@ -3,8 +3,9 @@
 Shingles have one order for the whole corpus, rare ones first. Two sets as
 similar as asked for must share a shingle among the first few of both, so only
 these prefixes are indexed. Sets of equal size and equal prefix are one group;
-sizes and positions rule out most pairs of groups, and what is left is expanded
-to its members and compared in full.
+sizes and positions rule out most pairs of groups. What is left is expanded to
+its members, checked on small bitmaps that only rule out pairs too far apart,
+and then compared in full.
 
 Only connections matter to the result, not pairs. So every set is first compared
 with one promising partner: of the sets that share a prefix shingle, the one in
@@ -49,18 +50,39 @@ def overlap_needed(a: F.Column, b: F.Column, percent: int) -> F.Column:
     return F.ceil(percent * (a + b) / (100 + percent))
 
 
+def bitmap(items: np.ndarray) -> bytes:
+    """For at least as many cells as there are ``items``, whether an odd number of them falls into each.
+
+    Two sets' bitmaps differ in at most as many cells as the sets have items
+    that are not shared.
+    """
+    cells = 1 << max(6, len(items).bit_length())
+    counts = np.bincount((items & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A number of items that the sets with bitmaps ``a`` and ``b`` surely do not share."""
+    a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    if len(a) > len(b):
+        a, b = b, a
+    folded = np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)
+    return int(np.bitwise_count(a ^ folded).sum())
+
+
 def _long(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
 def _sized(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Every row's id, number of shingles, set name, and a sample of its shingles."""
+    """Every row's id, number of shingles, set name, bitmap, and a sample of its shingles."""
     def measure(batches):
         shingles = Shingles(shingle_words)
         for batch in batches:
-            sizes, names, samples = [], [], []
+            sizes, names, bits, samples = [], [], [], []
             for text in batch.column(1):
                 items = shingles(text.as_py())
+                bits.append(bitmap(items))
                 name = set_name(items)
                 sizes.append(len(items))
                 names.append(name)
@@ -68,11 +90,12 @@ def _sized(docs: DataFrame, shingle_words: int) -> DataFrame:
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in samples])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int32()), _long(np.array(names, dtype=np.uint64)),
+                 pa.array(bits, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(offsets), _long(np.concatenate([*samples, np.empty(0, np.uint64)])))],
-                names=["doc_id", "size", "name", "sampled"])
+                names=["doc_id", "size", "name", "bits", "sampled"])
 
     return docs.mapInArrow(measure, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, size int, name long, "
-                                    "sampled array<long>")
+                                    "bits binary, sampled array<long>")
 
 
 def _frequent(sized: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -220,36 +243,56 @@ def prefix_length_column(size: F.Column, percent: int) -> F.Column:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """The shingles of the ``wanted`` sets (``doc_id``, ``name``, ``partner``), read again from one document each."""
+    """The shingles of the ``wanted`` sets (``doc_id``, ``name``), read again from one document each."""
     def read(batches):
         shingles = Shingles(shingle_words)
         for batch in batches:
-            rows = [(name.as_py(), partner.as_py(), shingles(text.as_py()))
-                    for text, name, partner in zip(*batch.columns)]
+            rows = [(name.as_py(), shingles(text.as_py())) for text, name in zip(*batch.columns)]
             # Another text under the same id is not the one asked for.
-            rows = [r for r in rows if set_name(r[2]) == r[0] % (1 << 64)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
-                 pa.array([r[2].tobytes() for r in rows], pa.binary())], names=["name", "partner", "items"])
+            rows = [(name, items) for name, items in rows if set_name(items) == name % (1 << 64)]
+            yield pa.RecordBatch.from_arrays([pa.array([name for name, _ in rows], pa.int64()),
+                                              pa.array([items.tobytes() for _, items in rows], pa.binary())],
+                                             names=["name", "items"])
 
     w = broadcast_if_small(wanted.withColumnRenamed("doc_id", "wanted_id"))
-    texts = docs.join(w, docs["doc_id"].eqNullSafe(w["wanted_id"])).select("text", "name", "partner")
-    return texts.mapInArrow(read, "name long, partner long, items binary")
+    texts = docs.join(w, docs["doc_id"].eqNullSafe(w["wanted_id"])).select("text", "name")
+    return texts.mapInArrow(read, "name long, items binary")
+
 
+def _both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """``pairs`` of names with ``column`` of each side, as ``a_value`` and ``b_value``."""
+    return (pairs.join(values.select(F.col("name").alias("a"), F.col(column).alias("a_value")), "a")
+            .join(values.select(F.col("name").alias("b"), F.col(column).alias("b_value")), "b")
+            .select("a", "b", "a_value", "b_value"))
 
-def _linked(pairs: DataFrame, percent: int) -> DataFrame:
-    """The ``(a, b)`` of ``pairs`` whose full sets ``a_items`` and ``b_items`` are similar enough."""
+
+def _keeping(pairs: DataFrame, similar) -> DataFrame:
+    """The ``(a, b)`` for which ``similar`` holds of both values."""
     def compare(batches):
         for batch in batches:
-            keep = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
-                both = np.sort(np.concatenate([a, b]), kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
+            keep = [similar(a.as_py(), b.as_py()) for a, b in zip(batch.column(2), batch.column(3))]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    return pairs.select("a", "b", "a_items", "b_items").mapInArrow(compare, "a long, b long")
+    return pairs.mapInArrow(compare, "a long, b long")
+
+
+def _linked(pairs: DataFrame, known: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The ``pairs`` of set names whose sets are similar enough; ``known`` has each set's bitmap and one document."""
+    def close(a, b):
+        (a_size, a_bits), (b_size, b_bits) = a.values(), b.values()
+        needed = -(-percent * (a_size + b_size) // (100 + percent))
+        return least_difference(a_bits, b_bits) <= a_size + b_size - 2 * needed
+
+    def alike(a, b):
+        both = np.sort(np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)]), kind="stable")
+        shared = int(np.count_nonzero(both[1:] == both[:-1]))
+        return 100 * shared >= percent * (len(both) - shared)
+
+    sketches = known.select("name", F.struct("size", "bits").alias("sketch"))
+    left = materialize(_keeping(_both(pairs, sketches, "sketch"), close))
+    names = left.select(F.col("a").alias("name")).union(left.select("b")).distinct()
+    sets = materialize(_full_sets(docs, known.select("doc_id", "name").join(names, "name"), shingle_words))
+    return materialize(_keeping(_both(left, sets, "items"), alike))
 
 
 def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -276,36 +319,29 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     entries = lists.where(F.col("place") != MEMBER).unionByName(
         heads.where("n > 1").select(F.col("group").alias("item"), F.col("group").alias("owner"), "size", F.lit(0).alias("place")))
 
-    partners = _partners(entries, percent)
     touched = entries.select(F.col("owner").alias("group")).distinct()
+    members = materialize(members.join(touched, "group", "left_semi"))
+    known = materialize(sized.join(members.select("name").distinct(), "name", "left_semi")
+                        .groupBy("name").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"),
+                                             F.first("bits").alias("bits")))
+
     head = heads.select("group", "head")
-    aims = (touched.join(head, "group").join(partners, "group", "left")
-            .join(head.select(F.col("group").alias("partner"), F.col("head").alias("partner_head")), "partner", "left"))
-    smallest = sized.where("size > 0").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
-    wanted = (members.join(aims, "group").join(smallest, "name")
-              .select("doc_id", "name", F.when(F.col("name") == F.col("head"), F.col("partner_head"))
-                      .otherwise(F.col("head")).alias("partner")))
-    sets = materialize(_full_sets(rows, materialize(wanted), shingle_words))
-
-    other = sets.select(F.col("name").alias("b"), F.col("items").alias("b_items"))
-    tried = sets.where("partner is not null").select(F.col("name").alias("a"), F.col("partner").alias("b"),
-                                                     F.col("items").alias("a_items")).join(other, "b")
-    links = materialize(_linked(tried, percent))
-    roots = components(links)
-
-    rooted = (members.join(touched, "group", "left_semi").join(roots.withColumnRenamed("node", "name"), "name", "left")
-              .select("group", "name", F.coalesce("root", "name").alias("root")))
-    rooted = materialize(rooted)
+    between = (_partners(entries, percent).join(head, "group")
+               .join(head.select(F.col("group").alias("partner"), F.col("head").alias("b")), "partner")
+               .select(F.col("head").alias("a"), "b"))
+    within = members.join(head, "group").where("name != head").select(F.col("name").alias("a"), F.col("head").alias("b"))
+    links = _linked(between.union(within), known, rows, shingle_words, percent)
+
+    rooted = materialize(members.join(components(links).withColumnRenamed("node", "name"), "name", "left")
+                         .select("group", "name", F.coalesce("root", "name").alias("root")))
     spread = entries.join(rooted.select(F.col("group").alias("owner"), "root").distinct(), "owner")
-    pairs = _open_pairs(spread, percent)
     side = {s: rooted.select(F.col("group").alias(s), F.col("root").alias(f"{s}_root"), F.col("name").alias(f"{s}_name"))
             for s in "ab"}
-    expanded = (pairs.join(side["a"], ["a", "a_root"]).join(side["b"], ["b", "b_root"])
+    expanded = (_open_pairs(spread, percent).join(side["a"], ["a", "a_root"]).join(side["b"], ["b", "b_root"])
                 .select(F.col("a_name").alias("a"), F.col("b_name").alias("b")).distinct())
-    late = _linked(expanded.join(sets.select(F.col("name").alias("a"), F.col("items").alias("a_items")), "a")
-                   .join(other, "b"), percent)
-    linked = components(links.unionByName(late))
+    linked = components(links.union(_linked(expanded, known, rows, shingle_words, percent)))
 
+    smallest = sized.where("size > 0").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
     named = smallest.join(linked.withColumnRenamed("node", "name"), "name", "left")
     first = (named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id")))
     of_set = named.join(first, "root", "left").select("name", F.coalesce("component_id", "doc_id").alias("component_id"))
