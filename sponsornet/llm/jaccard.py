@@ -35,7 +35,9 @@ FREQUENT_SAMPLES = 4
 # The most frequent shingles that tasks know, 9 bytes each.
 FREQUENT = 1_000_000
 # Index entries that one task sorts in memory, 24 bytes each.
-BLOCK_ENTRIES = 2_000_000
+BLOCK_ENTRIES = 1_000_000
+# Index entries that a task gathers before it deals them out to the blocks.
+DEALT_ENTRIES = 300_000
 # Marks an entry that names a member of a group instead of a place in a prefix.
 MEMBER = -1
 
@@ -128,38 +130,41 @@ def _prefix_lists(docs: DataFrame, shingle_words: int, percent: int, frequent, l
     def index(batches):
         shingles = Shingles(shingle_words)
         seen: set[int] = set()
+        found, waiting = [], 0
         for batch in batches:
-            prefixes, groups, names, sizes = [], [], [], []
             for text in batch.column(0):
                 items = shingles(text.as_py())
                 name = set_name(items)
                 if not len(items) or name in seen:
                     continue
                 seen.add(name)
-                prefix = rare_first(items, frequent, levels)[:prefix_length(len(items), percent)]
-                prefixes.append(prefix)
-                groups.append(set_name(np.append(prefix, np.uint64(len(items)))))
-                names.append(name)
-                sizes.append(len(items))
+                prefix = rare_first(items, frequent, levels)[:prefix_length(len(items), percent)].copy()
+                found.append((prefix, set_name(np.append(prefix, np.uint64(len(items)))), name, len(items)))
+                waiting += len(prefix) + 1
+                if waiting >= DEALT_ENTRIES:
+                    yield deal(*zip(*found))
+                    found, waiting = [], 0
             if len(seen) > 1_000_000:
                 seen.clear()
-            if not names:
-                continue
-            groups, names, sizes = np.array(groups, np.uint64), np.array(names, np.uint64), np.array(sizes, np.int32)
-            lengths = np.array([len(p) for p in prefixes])
-            item = np.concatenate([*prefixes, groups])
-            owner = np.concatenate([np.repeat(groups, lengths), names])
-            size = np.concatenate([np.repeat(sizes, lengths), sizes])
-            place = np.concatenate([*[np.arange(n, dtype=np.int32) for n in lengths],
-                                    np.full(len(names), MEMBER, dtype=np.int32)])
-            block = ((item >> np.uint64(20)) % np.uint64(blocks)).astype(np.int32)
-            order = np.argsort(block, kind="stable")
-            present, first = np.unique(block[order], return_index=True)
-            cuts = np.split(order, first[1:])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(present), *[pa.array([column[cut].tobytes() for cut in cuts], pa.binary())
-                                      for column in (item, owner, size, place)]],
-                names=["block", "item", "owner", "size", "place"])
+        if found:
+            yield deal(*zip(*found))
+
+    def deal(prefixes, groups, names, sizes):
+        groups, names, sizes = np.array(groups, np.uint64), np.array(names, np.uint64), np.array(sizes, np.int32)
+        lengths = np.array([len(p) for p in prefixes])
+        item = np.concatenate([*prefixes, groups])
+        owner = np.concatenate([np.repeat(groups, lengths), names])
+        size = np.concatenate([np.repeat(sizes, lengths), sizes])
+        place = np.concatenate([*[np.arange(n, dtype=np.int32) for n in lengths],
+                                np.full(len(names), MEMBER, dtype=np.int32)])
+        block = ((item >> np.uint64(20)) % np.uint64(blocks)).astype(np.int32)
+        order = np.argsort(block, kind="stable")
+        present, first = np.unique(block[order], return_index=True)
+        cuts = np.split(order, first[1:])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(present), *[pa.array([column[cut].tobytes() for cut in cuts], pa.binary())
+                                  for column in (item, owner, size, place)]],
+            names=["block", "item", "owner", "size", "place"])
 
     def gather(batches):
         parts = [[], [], [], []]

@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 # Words whose hashes a task remembers at a time.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 # Odd factors that spread a shingle's words, and then its bits, over 64 bits.
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 MIXER = np.uint64(0xD6E8FEB86659FD93)
