@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sponsornet.operators import accounting
 from sponsornet.operators import activity as act
 from sponsornet.operators import audit
 from sponsornet.operators import changes as chg
@@ -22,16 +23,18 @@ from sponsornet.operators import models
 from sponsornet.operators import network as net
 from sponsornet.operators import orders as ords
 from sponsornet.operators import report as rep
+from sponsornet.operators import rollup
+from sponsornet.operators import timeline
 from sponsornet.functions.columns import to_usd
 from sponsornet.operators import consumers as cons
 from sponsornet.operators.calendar import assign_period, select_periods
 from sponsornet.params import CYCLE_PERIOD_TYPE, STANDARD_PARAMS, WEEK_PERIOD_TYPE, RunParams
 from sponsornet.plans.weekly import REQUIRED_COLUMNS, WeeklyRun
 from sponsornet.operators import validate
-from sponsornet.session import work_dir
+from sponsornet.session import materialize, work_dir
 from sponsornet.sources import csv as csvio
 from sponsornet.sources import versioned
-from sponsornet.sources.tables import Inputs, load_inputs
+from sponsornet.sources.tables import Inputs, load_inputs, table_path
 
 PARAMS = STANDARD_PARAMS
 
@@ -39,6 +42,14 @@ PARAMS = STANDARD_PARAMS
 LOOKUP_WEEK = 7100
 LOOKUP_SPONSORS = (1000, 1001, 1002)
 
+# The year after the stock window; its orders are in a file of their own.
+NEXT_YEAR = PARAMS.with_(start=dt.date(2024, 12, 31), end=dt.date(2025, 12, 30))
+NEXT_YEAR_ORDERS = "sales_orders_2025"
+
+# Window, age date and leaders of an analyst's own report.
+CHOSEN_PARAMS = PARAMS.with_(start=dt.date(2024, 1, 2), end=dt.date(2024, 10, 1), as_of=dt.date(2024, 10, 1))
+CHOSEN_LEADERS = (1001, 1002, 1003)
+
 # Instant at which the point-in-time network is rebuilt.
 POINT_IN_TIME = dt.datetime(2025, 4, 1)
 
@@ -263,21 +274,88 @@ def downline_members(spark: SparkSession, location: str) -> DataFrame:
     return hier.flatten_tree(hier.nested_tree(_run(spark, location).closure))
 
 
-def _all_distributor_run(spark: SparkSession, location: str) -> WeeklyRun:
-    run = _run(spark, location)
-    leaders = run.dim.where(F.col("consumer_type") == F.lit(PARAMS.distributor_label)).select(
+def _distributors(run: WeeklyRun) -> DataFrame:
+    return run.dim.where(F.col("consumer_type") == F.lit(PARAMS.distributor_label)).select(
         F.col("consumer_id").alias("leader_id"))
-    return WeeklyRun(run.inputs, PARAMS, leaders=leaders)
 
 
 def downline_size_all_distributors(spark: SparkSession, location: str) -> DataFrame:
     """Size, depth and direct members of every distributor's network."""
-    return hier.network_sizes(_all_distributor_run(spark, location).closure)
+    run = _run(spark, location)
+    return rollup.all_network_sizes(run.edges, _distributors(run))
 
 
 def network_metrics_all_distributors(spark: SparkSession, location: str) -> DataFrame:
     """Network metrics with every distributor as a leader."""
-    return _all_distributor_run(spark, location).metrics
+    run = _run(spark, location)
+    return rollup.all_network_metrics(run.edges, _distributors(run), run.classified, PARAMS)
+
+
+def first_purchase_gap_impact(spark: SparkSession, location: str) -> DataFrame:
+    """Distributors without a first purchase on record, and the network and sales each cuts off."""
+    run = _run(spark, location)
+    i = run.inputs
+    return accounting.gap_impact(i.consumers, i.consumer_types, i.first_purchase, run.activity, run.classified,
+                                 run.edges, run.closure, PARAMS)
+
+
+def _next_year_activity(spark: SparkSession, location: str) -> DataFrame:
+    """Weekly activity of the year after the stock window."""
+    orders = spark.read.parquet(table_path(location, NEXT_YEAR_ORDERS))
+    inputs = load_inputs(spark, location, REQUIRED_COLUMNS).with_frames(sales_orders=orders)
+    return WeeklyRun(inputs, NEXT_YEAR).activity
+
+
+def sponsor_change_impact(spark: SparkSession, location: str) -> DataFrame:
+    """Per sponsor change, the leaders that gained or lost and the volume of the eight weeks after it."""
+    i = _inputs(spark, location)
+    changes = assign_period(sponsor_reassignments(spark, location),
+                            i.periods.where(F.col("period_type_id") == F.lit(WEEK_PERIOD_TYPE)), ts_col="changed_at")
+    current = chg.upsert_consumers(i.consumers, i.consumer_updates)
+    people = current.join(i.consumer_types, "consumer_type_id", "left").select("consumer_id", "consumer_type", "sponsor_id")
+    return accounting.sponsor_change_impact(
+        changes, people, hier.distributor_edges(people, PARAMS.distributor_label), rep.distinct_leaders(i.leader_report),
+        _next_year_activity(spark, location), PARAMS)
+
+
+def _versions(i: Inputs, instants: list) -> DataFrame:
+    """Every consumer version with its type label and the slots in which it is valid."""
+    history = timeline.slot_ranges(chg.consumer_history(i.consumers, i.consumer_updates), instants)
+    return materialize(history.join(i.consumer_types, "consumer_type_id", "left")
+                       .select("consumer_id", "consumer_type", "sponsor_id", "lo", "hi"))
+
+
+def _networks(i: Inputs, versions: DataFrame, slots: int) -> DataFrame:
+    links = versions.where((F.col("consumer_type") == F.lit(PARAMS.distributor_label)) & F.col("sponsor_id").isNotNull())
+    return timeline.networks_over_time(
+        links.select(F.col("consumer_id").alias("node"), F.col("sponsor_id").alias("parent"), "lo", "hi"),
+        rep.distinct_leaders(i.leader_report), slots)
+
+
+def _next_year_weeks(i: Inputs) -> list:
+    """The weeks of the year after the stock window, in order: about fifty rows of the calendar."""
+    weeks = select_periods(i.periods, WEEK_PERIOD_TYPE, NEXT_YEAR.start, NEXT_YEAR.end)
+    return weeks.orderBy("start_date").select("period_id", "start_date", "end_date").collect()
+
+
+def network_volume_by_valid_tree(spark: SparkSession, location: str) -> DataFrame:
+    """Leaders' weekly volume under the sponsor tree of each week, beside that under today's tree."""
+    i = _inputs(spark, location)
+    weeks = _next_year_weeks(i)
+    versions = _versions(i, [w["end_date"] + dt.timedelta(days=1) for w in weeks])
+    slots = spark.createDataFrame([(n, w["period_id"]) for n, w in enumerate(weeks)], "slot int, period_id long")
+    return timeline.volume_by_tree(_next_year_activity(spark, location), versions,
+                                   _networks(i, versions, len(weeks) + 1), slots, len(weeks), PARAMS.customer_label)
+
+
+def network_membership_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Distributors who joined and left each leader's network, week by week."""
+    i = _inputs(spark, location)
+    weeks = _next_year_weeks(i)
+    bounds = [w["start_date"] for w in weeks] + [w["end_date"] + dt.timedelta(days=1) for w in weeks[-1:]]
+    versions = _versions(i, bounds)
+    slots = spark.createDataFrame([(n, w["period_id"]) for n, w in enumerate(weeks)], "slot int, period_id long")
+    return timeline.membership_changes(_networks(i, versions, len(bounds) + 1), versions, slots)
 
 
 def new_distributors_by_leader_week(spark: SparkSession, location: str) -> DataFrame:
@@ -403,6 +481,26 @@ def leader_network_report(spark: SparkSession, location: str, output: str | None
     return stored
 
 
+def chosen_leaders_report(spark: SparkSession, location: str, params: RunParams = CHOSEN_PARAMS,
+                          leaders: Sequence[int] = CHOSEN_LEADERS) -> DataFrame:
+    """The network report for an analyst's own window, age date and leaders."""
+    return leader_network_report(spark, location, params=params, leaders=leaders)
+
+
+def report_restatement(spark: SparkSession, location: str) -> DataFrame:
+    """Leader-weeks whose totals changed after publication because orders were loaded or billed late."""
+    run = WeeklyRun(_inputs(spark, location), PARAMS)
+    i = run.inputs
+    return accounting.restated_totals(i.sales_orders, i.periods, i.fx_rates, run.dim, run.closure, PARAMS)
+
+
+def report_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Per week, the activity that reaches the leader report and the reasons why the rest does not."""
+    run = _run(spark, location)
+    weeks = rep.rename(run.inputs.leader_report, rep.REPORT_KEYS).select("leader_id", "period_id").distinct()
+    return accounting.activity_fates(run.activity, run.dim, run.closure, weeks, PARAMS)
+
+
 def report_csv_export(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The weekly report written as CSV and read back; fails unless both hold the same rows."""
     output = output or work_dir(spark, "report-csv")

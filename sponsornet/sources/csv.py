@@ -111,3 +111,45 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> tuple[Data
         *[F.col(f"_raw_{n}").alias(n) for n in names], F.col("_failed").alias("failed_columns"),
         F.col("_malformed").alias("malformed_line"))
     return rows, failures
+
+
+# How text shows its type. Blanks around a value make it text; a whole number must also fit 64 bits.
+WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
+def discover_types(raw: DataFrame) -> DataFrame:
+    """The narrowest type that fits every value of each text column of ``raw``.
+
+    One row per column: ``position`` (from 1), ``column_name``, ``found_type``
+    (``bigint``, ``double``, ``date`` or ``string``), ``value_count`` of non-null
+    values and ``distinct_count``. A column without values is ``string``. The
+    whole table is read once; equal values meet before they are examined, so
+    neither their number nor the order of rows matters.
+    """
+    values = F.array(*[F.struct(F.lit(i).alias("position"), F.col(f"`{c}`").alias("value"))
+                       for i, c in enumerate(raw.columns, 1)])
+    counted = (raw.select(F.explode(values).alias("v")).select("v.*").where(F.col("value").isNotNull())
+               .groupBy("position", "value").agg(F.count(F.lit(1)).alias("n")))
+    value = F.col("value")
+    fits = {"bigint": value.rlike(WHOLE_NUMBER) & value.try_cast("bigint").isNotNull(),
+            "double": value.rlike(DECIMAL_NUMBER),
+            "date": value.rlike(DAY) & F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).isNotNull()}
+    evidence = counted.groupBy("position").agg(
+        F.sum("n").alias("value_count"), F.count(F.lit(1)).alias("distinct_count"),
+        *[F.min(fit).alias(name) for name, fit in fits.items()])
+    found = F.lit("string")
+    for name in reversed(fits):
+        found = F.when(F.col(name), name).otherwise(found)
+    columns = raw.sparkSession.createDataFrame(list(enumerate(raw.columns, 1)), "position int, column_name string")
+    none = F.lit(0).cast("long")
+    return columns.join(evidence, "position", "left").select(
+        "position", "column_name", found.alias("found_type"), F.coalesce("value_count", none).alias("value_count"),
+        F.coalesce("distinct_count", none).alias("distinct_count"))
+
+
+def with_types(raw: DataFrame, found: list) -> DataFrame:
+    """Text columns converted to the types that :func:`discover_types` found for them (its collected rows)."""
+    kinds = {r["column_name"]: r["found_type"] for r in found}
+    return raw.select(*[F.col(f"`{c}`").cast(kinds[c]).alias(c) for c in raw.columns])

@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 
 TABLES = ("sales_orders", "consumers", "consumer_types", "periods", "fx_rates", "first_purchase",
-          "leader_report", "consumer_updates")
+          "leader_report", "consumer_updates", "sales_orders_2025")
 
 
 def duckdb_for(location: str) -> duckdb.DuckDBPyConnection:
