@@ -23,26 +23,76 @@ def dedupe_changes(updates: DataFrame) -> DataFrame:
     return updates.dropDuplicates(["change_seq"])
 
 
+# What a stored consumer keeps beside its own columns: the last change applied, and whether that deleted it.
+MARK_COLUMNS = ("last_changed_at", "last_change_seq", "deleted")
+
+
+def without_changes(consumers: DataFrame) -> DataFrame:
+    """The consumer file as a stored table to which no change has been applied yet."""
+    return consumers.select(*CONSUMER_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("last_changed_at"),
+                            F.lit(None).cast("long").alias("last_change_seq"), F.lit(False).alias("deleted"))
+
+
+def merge_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The stored consumers after applying the changes that are newer than those already applied.
+
+    The last change per consumer wins. An insert or update sets type, sponsor,
+    status and country, nulls included; sex, birth date and enrollment come
+    from the file. A deleted consumer stays in the table, marked, so that an
+    older change delivered again finds the mark and does nothing. Any part of the
+    feed may therefore come again, in any order.
+    """
+    latest = dedupe_changes(updates).groupBy("consumer_id").agg(
+        F.max_by(F.struct("op", *STATE_COLUMNS, "changed_at", "change_seq"), F.struct("changed_at", "change_seq")).alias("_c"))
+    merged = stored.join(latest, "consumer_id", "full")
+    mark = F.struct("last_changed_at", "last_change_seq")
+    newer = F.col("_c").isNotNull() & (F.col("last_change_seq").isNull() | (F.struct("_c.changed_at", "_c.change_seq") > mark))
+    deletes = F.col("_c.op") == "D"
+    values = {c: F.when(newer & ~deletes, F.col(f"_c.{c}")).otherwise(F.col(c)) for c in STATE_COLUMNS}
+    values |= {"last_changed_at": F.when(newer, F.col("_c.changed_at")).otherwise(F.col("last_changed_at")),
+               "last_change_seq": F.when(newer, F.col("_c.change_seq")).otherwise(F.col("last_change_seq")),
+               "deleted": F.when(newer, deletes).otherwise(F.col("deleted"))}
+    return merged.select(*[values.get(c, F.col(c)).alias(c) for c in (*CONSUMER_COLUMNS, *MARK_COLUMNS)])
+
+
+def current_consumers(stored: DataFrame) -> DataFrame:
+    """The consumer file that a stored table stands for."""
+    return stored.where(~F.col("deleted")).select(*CONSUMER_COLUMNS)
+
+
 def upsert_consumers(consumers: DataFrame, updates: DataFrame) -> DataFrame:
-    """The consumer file after applying the feed: the last change per consumer wins.
+    """The consumer file after applying the whole feed to it once (see :func:`merge_changes`)."""
+    return current_consumers(merge_changes(without_changes(consumers), updates))
 
-    A final delete removes the consumer; a final insert or update sets type,
-    sponsor, status and country (nulls included) and keeps sex, birth date
-    and enrollment from the file. Consumers without changes are unchanged.
-    Replaying changes that were already applied gives the same file, since
-    only the last change per consumer matters and repeats are de-duplicated.
+
+HISTORY_COLUMNS = ("consumer_id", "version", "valid_from", "valid_to", *STATE_COLUMNS)
+EVENT_COLUMNS = ("consumer_id", "at", "seq", "op", *STATE_COLUMNS)
+
+
+def snapshot_events(consumers: DataFrame) -> DataFrame:
+    """The consumer file as the first event of each consumer, at its enrollment."""
+    return consumers.select("consumer_id", F.col("enrolled_at").alias("at"), F.lit(-1).cast("long").alias("seq"),
+                            F.lit("S").alias("op"), *STATE_COLUMNS)
+
+
+def extend_history(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Stored events with new changes added: each closes the version that was open before it.
+
+    Adds ``version`` and ``valid_to`` to ``EVENT_COLUMNS``. A change that is
+    stored already is not added again, and one that arrives late takes its
+    place in time. Deletes are kept as events, so that they close versions after
+    a later merge too.
     """
-    changes = dedupe_changes(updates)
-    last = changes.groupBy("consumer_id").agg(
-        F.max_by(F.struct("op", *STATE_COLUMNS), F.struct("changed_at", "change_seq")).alias("_c"))
-    base = consumers.select(*CONSUMER_COLUMNS)
-    merged = base.join(last, "consumer_id", "full")
-    changed = F.col("_c").isNotNull()
-    out = merged.where(~changed | (F.col("_c.op") != "D")).select(
-        "consumer_id",
-        *[F.when(changed, F.col(f"_c.{c}")).otherwise(F.col(c)).alias(c) for c in STATE_COLUMNS],
-        "sex", "birth_date", "enrolled_at")
-    return out.select(*CONSUMER_COLUMNS)
+    changes = updates.select("consumer_id", F.col("changed_at").alias("at"), F.col("change_seq").alias("seq"), "op", *STATE_COLUMNS)
+    events = stored.select(*EVENT_COLUMNS).unionByName(changes).dropDuplicates(["consumer_id", "seq"])
+    opening = events.withColumn("opens", F.col("op") != "D")
+    placed = neighbours(opening, "consumer_id", ["at", "seq"], carry=["at"], flag="opens", count_col="version")
+    return placed.select(*EVENT_COLUMNS, F.col("version").cast("int"), F.col("next_at").alias("valid_to"))
+
+
+def history_versions(events: DataFrame) -> DataFrame:
+    """The validity intervals that stored events stand for."""
+    return events.where(F.col("op") != "D").withColumnRenamed("at", "valid_from").select(*HISTORY_COLUMNS)
 
 
 def consumer_history(consumers: DataFrame, updates: DataFrame) -> DataFrame:
@@ -51,21 +101,9 @@ def consumer_history(consumers: DataFrame, updates: DataFrame) -> DataFrame:
     The snapshot opens a version at ``enrolled_at``; every insert or update
     opens a new one at its ``changed_at``; a delete opens none but closes the
     open version. ``valid_to`` is the next change's time (null while open).
-    Versions are numbered from 1 per consumer; a consumer with a very long
-    history is split over several tasks (see :func:`neighbours`).
+    Versions are numbered from 1 per consumer.
     """
-    snap = consumers.select(
-        "consumer_id", F.col("enrolled_at").alias("_at"), F.lit(-1).cast("long").alias("_seq"),
-        F.lit("S").alias("op"), *STATE_COLUMNS)
-    changes = dedupe_changes(updates).select(
-        "consumer_id", F.col("changed_at").alias("_at"), F.col("change_seq").alias("_seq"),
-        "op", *STATE_COLUMNS)
-    events = snap.unionByName(changes).withColumn("_opens", F.col("op") != "D")
-    scanned = neighbours(events, "consumer_id", ["_at", "_seq"], carry=["_at"], flag="_opens",
-                           count_col="version")
-    return scanned.where(F.col("_opens")).select(
-        "consumer_id", F.col("version").cast("int"), F.col("_at").alias("valid_from"),
-        F.col("next__at").alias("valid_to"), *STATE_COLUMNS)
+    return history_versions(extend_history(snapshot_events(consumers), updates))
 
 
 def state_at(history: DataFrame, instant) -> DataFrame:

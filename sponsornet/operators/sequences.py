@@ -1,220 +1,42 @@
-"""Neighbours and running counts along ordered sequences, safe for hot keys.
+"""Neighbouring rows and running counts within keys of any size.
 
-Window functions partitioned by a key put all of that key's rows in one
-task, so a key holding a large share of the rows (one consumer with a huge
-change history) would be processed by a single task. Here rows are instead
-range-partitioned on ``(key, order...)``, which splits a hot key's rows over
-several partitions, sorted within each partition, and scanned in order as
-Arrow batches. Rows at partition edges get their neighbours and running
-counts from a per-partition summary: one small row per partition, collected
-to the driver and shipped back to the scan.
+A window per key sorts all of a key's rows in one task. Here the windows cover a
+key's rows of one day. What crosses from day to day, the first and last row and
+the count of each, is one row per key and day, and a second window runs over those.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from sponsornet.session import materialize
-
-_PID = "_scan_pid"
-
-
-def _values(batch: pa.RecordBatch, names, i: int) -> dict:
-    return {c: batch.column(c)[i].as_py() for c in names}
-
-
-def _flags(batch: pa.RecordBatch, flag: str | None) -> np.ndarray:
-    if flag is None:
-        return np.ones(batch.num_rows, dtype=bool)
-    return np.asarray(batch.column(flag).fill_null(False).to_numpy(zero_copy_only=False), dtype=bool)
-
-
-def _keys(batch: pa.RecordBatch, key: str) -> np.ndarray:
-    return np.asarray(batch.column(key).to_numpy(zero_copy_only=False))
-
-
-def _summarizer(key: str, carry: list[str], flag: str | None):
-    names = [key, *carry]
-
-    def summarize(batches):
-        first = last = pid = row_type = None
-        rows, run_key, run_count = 0, None, 0
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            if pid is None:
-                pid = batch.column(_PID)[0].as_py()
-                first = _values(batch, names, 0)
-                row_type = pa.struct([batch.schema.field(c) for c in names])
-            rows += batch.num_rows
-            keys, flags = _keys(batch, key), _flags(batch, flag)
-            last_key = keys[-1]
-            tail = keys == last_key
-            count = int(flags[tail].sum())
-            run_count = run_count + count if (run_key == last_key and tail.all()) else count
-            run_key = last_key
-            last = _values(batch, names, batch.num_rows - 1)
-        if pid is not None:
-            schema = pa.schema([("pid", pa.int32()), ("rows", pa.int64()), ("first", row_type),
-                                ("last", row_type), ("last_key_count", pa.int64())])
-            yield pa.RecordBatch.from_pylist([{"pid": pid, "rows": rows, "first": first, "last": last,
-                                               "last_key_count": run_count}], schema=schema)
-    return summarize
-
-
-def _edges(summaries: list[dict], key: str) -> dict:
-    """Per partition: the row before it, the row after it, and the running count it starts from."""
-    ordered = sorted(summaries, key=lambda s: s["pid"])
-    out = {}
-    for i, s in enumerate(ordered):
-        k = s["first"][key]
-        total, j = 0, i - 1
-        while j >= 0 and ordered[j]["last"][key] == k:
-            total += ordered[j]["last_key_count"]
-            if ordered[j]["first"][key] != k:
-                break
-            j -= 1
-        out[s["pid"]] = {
-            "prev": ordered[i - 1]["last"] if i > 0 else None,
-            "next": ordered[i + 1]["first"] if i + 1 < len(ordered) else None,
-            "offset": (k, total),
-        }
-    return out
-
-
-def _neighbour_mask(keys: np.ndarray, edge_row, key: str, shift: int) -> np.ndarray:
-    """Whether the row ``shift`` places away (-1 before, +1 after) has the same key."""
-    n = len(keys)
-    same = np.zeros(n, dtype=bool)
-    if shift < 0:
-        same[1:] = keys[1:] == keys[:-1]
-        same[0] = edge_row is not None and edge_row[key] == keys[0]
-    else:
-        same[:-1] = keys[:-1] == keys[1:]
-        same[-1] = edge_row is not None and edge_row[key] == keys[-1]
-    return same
-
-
-def _scanner(key: str, carry: list[str], flag: str | None, count_col: str | None, edges: dict,
-             in_names: list[str]):
-    def emit(batch, prev_row, next_row, running):
-        n = batch.num_rows
-        keys = _keys(batch, key)
-        same_prev = _neighbour_mask(keys, prev_row, key, -1)
-        same_next = _neighbour_mask(keys, next_row, key, +1)
-        idx = np.arange(n)
-        columns = [batch.column(c) for c in in_names]
-        fields = [batch.schema.field(c) for c in in_names]
-        for c in carry:
-            col = batch.column(c)
-            before = pa.array([prev_row[c] if prev_row else None], type=col.type)
-            after = pa.array([next_row[c] if next_row else None], type=col.type)
-            ext = pa.concat_arrays([before, col, after])
-            columns.append(ext.take(pa.array(idx, mask=~same_prev)))
-            columns.append(ext.take(pa.array(idx + 2, mask=~same_next)))
-            fields.append(pa.field(f"prev_{c}", col.type))
-            fields.append(pa.field(f"next_{c}", col.type))
-        new_running = running
-        if count_col is not None:
-            flags = _flags(batch, flag).astype(np.int64)
-            starts = ~same_prev
-            starts[0] = True
-            run_id = np.cumsum(starts) - 1
-            cs = np.cumsum(flags)
-            start_idx = np.flatnonzero(starts)
-            counts = cs - (cs[start_idx] - flags[start_idx])[run_id]
-            if running is not None and running[0] == keys[0]:
-                counts = counts + np.where(run_id == 0, running[1], 0)
-            columns.append(pa.array(counts, type=pa.int64()))
-            fields.append(pa.field(count_col, pa.int64()))
-            new_running = (keys[-1], int(counts[-1]))
-        last = _values(batch, [key, *carry], n - 1)
-        return pa.RecordBatch.from_arrays(columns, schema=pa.schema(fields)), last, new_running
-
-    def scan(batches):
-        pending = prev_row = running = pid = None
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            if pending is None:
-                pid = batch.column(_PID)[0].as_py()
-                prev_row, running = edges[pid]["prev"], edges[pid]["offset"]
-                pending = batch
-                continue
-            out, prev_row, running = emit(pending, prev_row, _values(batch, [key, *carry], 0), running)
-            yield out
-            pending = batch
-        if pending is not None:
-            out, _, _ = emit(pending, prev_row, edges[pid]["next"], running)
-            yield out
-    return scan
-
-
-def ordered_scan(df: DataFrame, key: str, order: list[str], carry: list[str], flag: str | None = None,
-                 count_col: str | None = None, num_partitions: int | None = None) -> DataFrame:
-    """Each row with its key's previous and next row's ``carry`` values, in ``order``.
-
-    Adds ``prev_<c>`` and ``next_<c>`` for every ``c`` in ``carry`` (null at
-    the start or end of a key's sequence) and, with ``count_col``, the
-    running number of rows of the key up to and including this one whose
-    boolean ``flag`` column is true (every row when ``flag`` is None).
-    ``order`` must order a key's rows totally, and ``key`` must never be null.
-    """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(df.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order)
-                         .withColumn(_PID, F.spark_partition_id()))
-    fields = {f.name: f for f in df.schema.fields}
-    row_type = T.StructType([fields[c] for c in [key, *carry]])
-    summary_type = T.StructType([
-        T.StructField("pid", T.IntegerType()), T.StructField("rows", T.LongType()),
-        T.StructField("first", row_type), T.StructField("last", row_type),
-        T.StructField("last_key_count", T.LongType())])
-    summaries = [r.asDict(recursive=True) for r in
-                 ranged.mapInArrow(_summarizer(key, carry, flag), summary_type).collect()]
-    edges = _edges(summaries, key)
-    out_fields = [fields[c] for c in df.columns]
-    for c in carry:
-        out_fields.append(T.StructField(f"prev_{c}", fields[c].dataType, True))
-        out_fields.append(T.StructField(f"next_{c}", fields[c].dataType, True))
-    if count_col is not None:
-        out_fields.append(T.StructField(count_col, T.LongType(), True))
-    scan = _scanner(key, carry, flag, count_col, edges, list(df.columns))
-    return ranged.mapInArrow(scan, T.StructType(out_fields))
-
-
-# Largest number of rows of one key that a single task may order and scan.
-MAX_GROUP_ROWS = 1_000_000
-
-
-def _window_neighbours(df: DataFrame, key: str, order: list[str], carry: list[str], flag: str | None,
-                       count_col: str | None) -> DataFrame:
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(key).orderBy(*order)
-    cols = []
-    for c in carry:
-        cols += [F.lag(c).over(w).alias(f"prev_{c}"), F.lead(c).over(w).alias(f"next_{c}")]
-    if count_col is not None:
-        hit = F.col(flag).cast("long") if flag else F.lit(1).cast("long")
-        cols.append(F.coalesce(F.sum(hit).over(w.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
-                    .cast("long").alias(count_col))
-    return df.select("*", *cols)
 
 
 def neighbours(df: DataFrame, key: str, order: list[str], carry: list[str], flag: str | None = None,
-               count_col: str | None = None, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """:func:`ordered_scan`'s result, by the cheapest safe route.
+               count_col: str | None = None) -> DataFrame:
+    """``df`` with the ``carry`` columns of each row's neighbours within its key.
 
-    One aggregation finds the largest key's row count. When every key fits
-    in one task (at most ``max_group_rows`` rows) plain window functions are
-    used; otherwise the ordered scan splits the large keys over tasks.
+    Rows of a key are ordered by ``order``, whose first column is a time and
+    which must leave no ties. Adds ``prev_<c>`` and ``next_<c>`` (null at the
+    ends) and, with ``count_col``, the number of rows so far, this one
+    included, or of those whose ``flag`` is true.
     """
-    largest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_group_rows:
-        return _window_neighbours(df, key, order, carry, flag, count_col)
-    return ordered_scan(df, key, order, carry, flag, count_col)
+    day, carried = F.to_date(F.col(order[0])), F.struct(*carry)
+    hit = F.coalesce(F.col(flag).cast("long"), F.lit(0)) if flag else F.lit(1).cast("long")
+    inside = Window.partitionBy(key, "_day").orderBy(*order)
+    rows = df.withColumn("_day", day).select(
+        "*", F.lag(carried).over(inside).alias("_before"), F.lead(carried).over(inside).alias("_after"),
+        F.sum(hit).over(inside.rowsBetween(Window.unboundedPreceding, 0)).alias("_hits"))
+    position = F.struct(*order)
+    days = df.groupBy(key, day.alias("_day")).agg(
+        F.min_by(carried, position).alias("_first"), F.max_by(carried, position).alias("_last"), F.sum(hit).alias("_n"))
+    across = Window.partitionBy(key).orderBy("_day")
+    edges = days.select(
+        F.col(key).alias("_key"), F.col("_day").alias("_on"), F.lag("_last").over(across).alias("_earlier"),
+        F.lead("_first").over(across).alias("_later"),
+        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_so_far"))
+    met = rows.join(edges, (rows[key] == edges["_key"]) & (rows["_day"] == edges["_on"]))
+    around = {"prev": F.coalesce("_before", "_earlier"), "next": F.coalesce("_after", "_later")}
+    added = [column[c].alias(f"{side}_{c}") for c in carry for side, column in around.items()]
+    if count_col:
+        added.append((F.col("_hits") + F.col("_so_far")).alias(count_col))
+    return met.select(*df.columns, *added)

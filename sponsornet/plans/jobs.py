@@ -33,7 +33,7 @@ from sponsornet.plans.weekly import REQUIRED_COLUMNS, WeeklyRun
 from sponsornet.operators import validate
 from sponsornet.session import materialize, work_dir
 from sponsornet.sources import csv as csvio
-from sponsornet.sources import versioned
+from sponsornet.sources import parts, versioned
 from sponsornet.sources.tables import Inputs, load_inputs, table_path
 
 PARAMS = STANDARD_PARAMS
@@ -59,6 +59,10 @@ PREVIEW_ROWS = 5
 # The week the weekly refresh recomputes.
 REFRESH_WEEK = 7155
 
+# Consecutive order numbers and consumer ids that one part of a stored table holds.
+ORDERS_PER_RANGE = 10_000_000
+CONSUMERS_PER_RANGE = 10_000_000
+
 # Inputs of the weekly report, checked before a run.
 REPORT_INPUTS = ("sales_orders", "periods", "fx_rates", "consumers", "consumer_types",
                  "first_purchase", "leader_report")
@@ -518,27 +522,30 @@ def read_back(spark: SparkSession, path: str, report: DataFrame) -> DataFrame:
 
 def report_weekly_refresh(spark: SparkSession, location: str, output: str | None = None,
                           week: int = REFRESH_WEEK) -> DataFrame:
-    """Recompute one week of the stored report and replace just that week.
+    """Recompute one week of the stored report, replace just that week, and return it as stored.
 
-    The stored report is partitioned by week; the refresh recomputes the
-    week over a window narrowed to it (so the order scan skips other weeks)
-    and overwrites only that week's partition. Running it again leaves one
-    copy of the week. Here the stored report is first built in full under
-    ``output``; the refreshed week is returned as stored.
+    ``output`` is the folder of a stored report; without one, a new store is
+    filled with all weeks first.
     """
-    output = output or work_dir(spark, "report-store")
-    table = f"{output}/report"
-    run = _run(spark, location)
-    full = run.report
-    full.write.mode("errorifexists").partitionBy("period_id").parquet(table)
-    for _ in range(2):
-        refresh_week(spark, location, table, week)
-    stored = spark.read.schema(full.schema).parquet(table)
-    return stored.where(F.col("period_id") == F.lit(week)).select(*full.columns)
-
-
-def refresh_week(spark: SparkSession, location: str, table: str, week: int) -> None:
-    """Overwrite the stored report's partition of ``week`` with a fresh computation."""
+    table = output or work_dir(spark, "report-store")
+    if not parts.current_parts(spark, table):
+        full = _run(spark, location).report
+        weeks = [r["period_id"] for r in select_periods(
+            _inputs(spark, location).periods, PARAMS.period_type, PARAMS.start, PARAMS.end).collect()]
+        parts.replace_parts(full, F.col("period_id"), table, weeks)
+    schema = refresh_week(spark, location, table, week)
+    return parts.read_parts(spark, table, schema, [week])
+
+
+def refresh_week(spark: SparkSession, location: str, table: str, week: int):
+    """Replace one week of the stored report with a fresh computation; returns the report's schema.
+
+    The inputs are checked first, and the run stops if one breaks its declared
+    schema or promises. The window is narrowed to the week, so the order scan
+    skips the others. Readers see the old week or the new one; a week without
+    activity has no rows afterwards, and running again changes nothing.
+    """
+    validate.require_ok(validate.check_inputs(spark, location, REPORT_INPUTS))
     inputs = _inputs(spark, location)
     bounds = (inputs.periods.where(F.col("period_id") == F.lit(week))
               .select("start_date", "end_date").collect())
@@ -549,8 +556,8 @@ def refresh_week(spark: SparkSession, location: str, table: str, week: int) -> N
         raise ValueError(f"week {week} lies outside the reporting window")
     run = WeeklyRun(inputs, PARAMS.with_(start=start, end=end))
     fresh = run.report.where(F.col("period_id") == F.lit(week))
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("period_id").parquet(table))
+    parts.replace_parts(fresh, F.col("period_id"), table, [week])
+    return fresh.schema
 
 
 def report_dropped_leader_weeks(spark: SparkSession, location: str) -> DataFrame:
@@ -591,18 +598,27 @@ def late_arrivals_by_week(spark: SparkSession, location: str) -> DataFrame:
 
 # -- the order feed -------------------------------------------------------------
 
-def order_current_state(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def _merge_parts(feed: DataFrame, table: str, key: str, width: int, schema, merge) -> None:
+    """Merge ``feed`` into a table stored in ranges of ``key``, rewriting only the ranges it touches."""
+    spark, part = feed.sparkSession, parts.key_range(key, width)
+    touched = [r["part"] for r in feed.select(part.alias("part")).distinct().collect()]  # one number per range
+    manifest = parts.current_parts(spark, table)
+    stored = parts.read_parts(spark, table, schema, set(touched), manifest)
+    parts.replace_parts(merge(stored, feed), part, table, touched, manifest)
+
+
+def order_current_state(spark: SparkSession, location: str, output: str | None = None,
+                        range_width: int = ORDERS_PER_RANGE) -> DataFrame:
     """Merge the order feed into the current-orders table and return the table.
 
-    The table under ``output`` holds the latest loaded version of every
-    order; each merge publishes a new version, so re-running it on the same
-    feed publishes an identical table.
+    The table under ``output`` holds the latest loaded version of every order, in
+    ranges of order numbers. A merge rewrites only the ranges with orders in
+    the feed; running it again on the same feed changes no row.
     """
     feed = _inputs(spark, location).sales_orders
-    table = f"{output or work_dir(spark, 'current-orders')}/current_orders"
-    current = versioned.read_latest(spark, table, feed.schema)
-    versioned.publish(ords.merge_latest(current, feed), table)
-    return versioned.read_latest(spark, table, feed.schema)
+    table = output or work_dir(spark, "current-orders")
+    _merge_parts(feed, table, "order_id", range_width, feed.schema, ords.merge_latest)
+    return parts.read_parts(spark, table, feed.schema)
 
 
 def order_version_audit(spark: SparkSession, location: str) -> DataFrame:
@@ -654,28 +670,43 @@ def first_purchase_discrepancy(spark: SparkSession, location: str) -> DataFrame:
 
 # -- the consumer change feed ---------------------------------------------------
 
-def consumer_upsert(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Merge the change feed into the consumer table and return the current table.
+def consumer_upsert(spark: SparkSession, location: str, output: str | None = None,
+                    range_width: int = CONSUMERS_PER_RANGE) -> DataFrame:
+    """Merge the change feed into the stored consumer table and return the current consumers.
 
-    The table under ``output`` starts from the consumer file; each merge
-    publishes a new version, and replaying changes already applied changes
-    nothing.
+    A new table under ``output`` starts from the consumer file. Each consumer
+    remembers the last change applied to it, so changes delivered again, all
+    or some of them, change nothing.
     """
     i = _inputs(spark, location)
-    table = f"{output or work_dir(spark, 'consumers')}/consumers"
-    base = versioned.read_latest(spark, table, i.consumers.schema) \
-        if versioned.latest_version(spark, table) else i.consumers
-    versioned.publish(chg.upsert_consumers(base, i.consumer_updates), table)
-    return versioned.read_latest(spark, table, i.consumers.schema)
+    table = output or work_dir(spark, "consumers")
+    start = chg.without_changes(i.consumers)
+    _fill_new(spark, table, start, range_width)
+    _merge_parts(i.consumer_updates, table, "consumer_id", range_width, start.schema, chg.merge_changes)
+    return chg.current_consumers(parts.read_parts(spark, table, start.schema))
 
 
-def consumer_history(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Write the validity-interval history of each consumer's state and return it."""
+def consumer_history(spark: SparkSession, location: str, output: str | None = None,
+                     range_width: int = CONSUMERS_PER_RANGE) -> DataFrame:
+    """Add the change feed to the stored history of consumers' states and return the history.
+
+    Each new change closes the version that was open before it; changes that are
+    stored already change nothing.
+    """
     i = _inputs(spark, location)
-    history = chg.consumer_history(i.consumers, i.consumer_updates)
-    table = f"{output or work_dir(spark, 'consumer-history')}/consumer_history"
-    versioned.publish(history, table)
-    return versioned.read_latest(spark, table, history.schema)
+    table = output or work_dir(spark, "consumer-history")
+    start = chg.extend_history(chg.snapshot_events(i.consumers), i.consumer_updates.limit(0))
+    _fill_new(spark, table, start, range_width)
+    _merge_parts(i.consumer_updates, table, "consumer_id", range_width, start.schema, chg.extend_history)
+    return chg.history_versions(parts.read_parts(spark, table, start.schema))
+
+
+def _fill_new(spark: SparkSession, table: str, rows: DataFrame, width: int) -> None:
+    """Store ``rows`` in ranges of consumer ids, unless the table exists."""
+    if not parts.current_parts(spark, table):
+        part = parts.key_range("consumer_id", width)
+        ranges = [r["part"] for r in rows.select(part.alias("part")).distinct().collect()]
+        parts.replace_parts(rows, part, table, ranges, {})
 
 
 def input_schema_check(spark: SparkSession, location: str) -> DataFrame:

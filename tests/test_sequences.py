@@ -1,4 +1,4 @@
-"""The ordered scan against window functions, with one key holding most rows."""
+"""Neighbours across days against one window per key, with one key holding most rows."""
 
 import datetime as dt
 import random
@@ -7,21 +7,22 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sponsornet.operators.sequences import neighbours, ordered_scan
+from sponsornet.operators.sequences import neighbours
 
+SCHEMA = "k long, at timestamp_ntz, seq long, v int, keep boolean"
 
-@pytest.mark.parametrize("partitions", [1, 3, 7])
-def test_scan_matches_windows(spark, partitions):
-    rng = random.Random(partitions)
+
+@pytest.mark.parametrize("minutes", [1_000, 10_000, 200_000])
+def test_neighbours_match_windows(spark, minutes):
+    rng = random.Random(minutes)
     rows = []
     for i in range(400):
         key = 1 if rng.random() < 0.6 else rng.randint(2, 30)   # key 1 is hot
         value = None if rng.random() < 0.2 else rng.randint(0, 5)
-        rows.append((key, dt.datetime(2025, 1, 1) + dt.timedelta(minutes=rng.randint(0, 10_000)), i,
+        rows.append((key, dt.datetime(2025, 1, 1) + dt.timedelta(minutes=rng.randint(0, minutes)), i,
                      value, rng.random() < 0.7))
-    df = spark.createDataFrame(rows, "k long, at timestamp_ntz, seq long, v int, keep boolean")
-    got = ordered_scan(df, "k", ["at", "seq"], ["v", "at"], flag="keep", count_col="n",
-                       num_partitions=partitions)
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = neighbours(df, "k", ["at", "seq"], ["v", "at"], flag="keep", count_col="n")
     w = Window.partitionBy("k").orderBy("at", "seq")
     want = df.select("*", F.lag("v").over(w).alias("prev_v"), F.lead("v").over(w).alias("next_v"),
                      F.lag("at").over(w).alias("prev_at"), F.lead("at").over(w).alias("next_at"),
@@ -31,21 +32,19 @@ def test_scan_matches_windows(spark, partitions):
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
 
 
-@pytest.mark.parametrize("limit", [0, 10_000])
-def test_both_routes_agree(spark, limit):
-    rows = [(k % 3, dt.datetime(2025, 1, 1, 0, k % 50), k, k % 4 or None, k % 2 == 0) for k in range(200)]
-    df = spark.createDataFrame(rows, "k long, at timestamp_ntz, seq long, v int, keep boolean")
-    routed = neighbours(df, "k", ["at", "seq"], ["v"], flag="keep", count_col="n", max_group_rows=limit)
-    scanned = ordered_scan(df, "k", ["at", "seq"], ["v"], flag="keep", count_col="n", num_partitions=4)
-    assert sorted(routed.collect()) == sorted(scanned.collect())
+def test_no_window_sorts_all_rows_of_a_key(spark):
+    df = spark.createDataFrame([(1, dt.datetime(2025, 1, 1), 1, 1, True)], SCHEMA)
+    plan = neighbours(df, "k", ["at", "seq"], ["v"])._jdf.queryExecution().optimizedPlan().toString()
+    per_row = [line for line in plan.splitlines() if "Window [" in line and "seq#" in line.split("], [")[-1]]
+    assert per_row and all("_day#" in line for line in per_row)
 
 
-def test_scan_with_more_partitions_than_rows(spark):
-    rows = [(1, dt.datetime(2025, 1, 1, 0, i), i, i if i % 3 else None, True) for i in range(12)] + [
+def test_ends_of_days_and_keys(spark):
+    rows = [(1, dt.datetime(2025, 1, 1 + i), i, i if i % 3 else None, True) for i in range(12)] + [
         (2, dt.datetime(2025, 1, 1), 99, 5, False)]
-    df = spark.createDataFrame(rows, "k long, at timestamp_ntz, seq long, v int, keep boolean")
+    df = spark.createDataFrame(rows, SCHEMA)
     got = {r["seq"]: (r["prev_v"], r["next_v"], r["n"]) for r in
-           ordered_scan(df, "k", ["at", "seq"], ["v"], flag="keep", count_col="n", num_partitions=40).collect()}
+           neighbours(df, "k", ["at", "seq"], ["v"], flag="keep", count_col="n").collect()}
     assert got[0] == (None, 1, 1)
     assert got[3] == (2, 4, 4)
     assert got[11] == (10, None, 12)
