@@ -35,9 +35,9 @@ FREQUENT_SAMPLES = 4
 # The most frequent shingles that tasks know, 9 bytes each.
 FREQUENT = 1_000_000
 # Index entries that one task sorts in memory, 24 bytes each.
-BLOCK_ENTRIES = 1_000_000
+BLOCK_ENTRIES = 500_000
 # Index entries that a task gathers before it deals them out to the blocks.
-DEALT_ENTRIES = 300_000
+DEALT_ENTRIES = 150_000
 # Marks an entry that names a member of a group instead of a place in a prefix.
 MEMBER = -1
 
@@ -226,27 +226,16 @@ def _open_pairs(entries: DataFrame, percent: int) -> DataFrame:
                .where("n > 1").drop("n"))
     divided = entries.join(largest, "item")
     a, b = divided.where("root != main").alias("a"), divided.alias("b")
-    once = (F.col("b.root") == F.col("b.main")) | (F.struct("a.owner", "a.root") < F.struct("b.owner", "b.root"))
-    met = a.join(b, "item").where((F.col("a.root") != F.col("b.root")) & once)
-    # Shingles behind both prefixes can add at most what the larger rest holds.
-    behind = F.greatest(*[F.col(f"{s}.size") - prefix_length_column(F.col(f"{s}.size"), percent) for s in "ab"])
-    short = overlap_needed(F.col("a.size"), F.col("b.size"), percent) - behind
     first = F.struct("a.owner", "a.root") < F.struct("b.owner", "b.root")
+    # Both sides of a pair may lie outside the largest component; it is then met from one of them.
+    once = first | (F.col("b.root") == F.col("b.main"))
     left, right = F.struct("a.owner", "a.root"), F.struct("b.owner", "b.root")
-    return (met.select(F.when(first, left).otherwise(right).alias("l"), F.when(first, right).otherwise(left).alias("r"),
-                       _may_link(percent).alias("possible"), short.alias("short"),
-                       (F.col("a.owner") == F.col("b.owner")).alias("alike"))
-            .groupBy("l", "r").agg(F.max("possible").alias("possible"), F.count("*").alias("shared"),
-                                   F.max("short").alias("short"), F.max("alike").alias("alike"))
-            .where("possible and (alike or shared >= short)")
+    return (a.join(b, "item").where((F.col("a.root") != F.col("b.root")) & once & _may_link(percent))
+            .select(F.when(first, left).otherwise(right).alias("l"), F.when(first, right).otherwise(left).alias("r")).distinct()
             .select(F.col("l.owner").alias("a"), F.col("l.root").alias("a_root"),
                     F.col("r.owner").alias("b"), F.col("r.root").alias("b_root")))
 
 
-def prefix_length_column(size: F.Column, percent: int) -> F.Column:
-    return size - F.ceil(percent * size / 100) + 1
-
-
 def _full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
     """The shingles of the ``wanted`` sets (``doc_id``, ``name``), read again from one document each."""
     def read(batches):
