@@ -328,10 +328,10 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
 
     rooted = materialize(members.join(components(links).withColumnRenamed("node", "name"), "name", "left")
                          .select("group", "name", F.coalesce("root", "name").alias("root")))
-    spread = entries.join(rooted.select(F.col("group").alias("owner"), "root").distinct(), "owner")
+    spread = materialize(entries.join(rooted.select(F.col("group").alias("owner"), "root").distinct(), "owner"))
     side = {s: rooted.select(F.col("group").alias(s), F.col("root").alias(f"{s}_root"), F.col("name").alias(f"{s}_name"))
             for s in "ab"}
-    expanded = (_open_pairs(spread, percent).join(side["a"], ["a", "a_root"]).join(side["b"], ["b", "b_root"])
+    expanded = (materialize(_open_pairs(spread, percent)).join(side["a"], ["a", "a_root"]).join(side["b"], ["b", "b_root"])
                 .select(F.col("a_name").alias("a"), F.col("b_name").alias("b")).distinct())
     linked = components(links.union(_linked(expanded, known, rows, shingle_words, percent)))
 
