@@ -117,3 +117,32 @@ def test_every_stored_page_gives_its_article(spark, data_dir):
         if article:
             from html import unescape
             assert got[page["page_id"]].split() == unescape(re.sub(r"<[^>]*>", " ", article[1])).split()
+
+
+PROSE = "This made up paragraph has quite a few words in it, so that it reads like the text of a page."
+
+
+@pytest.mark.parametrize("start,end", [
+    ("<div class='content with-sidebar'>", "</div>"), ("<div id='page-no-sidebar'>", "</div>"),
+    ("<form action='/'><div>", "</div></form>"), ("<div class='header'><article>", "</article></div>"),
+    ("<a name='top'><div>", "</div>"), ("<article><div class='share-price'>", "</div></article>"),
+    ("<article><section class='related-work'>", "</section></article>")])
+def test_names_and_wrappers_do_not_hide_the_text_of_a_page(start, end):
+    menu = "<nav><a href='/'>Home</a></nav>"
+    assert main_text(f"{menu}{start}<p>{PROSE}</p><p>{PROSE}</p>{end}<footer>Contact us</footer>") == f"{PROSE} {PROSE}"
+
+
+def test_titles_in_entry_headers_and_lines_split_by_breaks_stay():
+    page = f"<article><div class='entry-header'><h1><a href='/x'>A title</a></h1></div><p>{PROSE}</p></article>"
+    assert main_text(page) == f"A title {PROSE}"
+    lines = [f"Line {n} of it" for n in range(8)]
+    assert main_text("<div>" + "<br>".join(lines) + "</div>") == " ".join(lines)
+
+
+@pytest.mark.parametrize("page", ["<a " * 300_000, "<div>" * 10_000 + "x</p>" * 100_000, "<div class='menu'>" * 50_000 + PROSE])
+def test_malformed_pages_take_time_in_proportion_to_their_length(page):
+    import time
+
+    began = time.process_time()
+    main_text(page)
+    assert time.process_time() - began < 10
