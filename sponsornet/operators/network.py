@@ -69,9 +69,10 @@ def sponsored_by(df: DataFrame, closure: DataFrame) -> DataFrame:
     return df.join(members, df["sponsor_id"] == members["member_id"]).drop("member_id")
 
 
-def exclude_direct_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """Leader-tagged rows without the leader's own direct retail customers."""
-    return rows.join(customers, ["leader_id", "consumer_id"], "left_anti").select(*rows.columns)
+def exclude_direct_customers(rows: DataFrame, params: RunParams) -> DataFrame:
+    """Leader-tagged rows without those of the leader's own direct retail customers."""
+    own = (F.col("sponsor_id") == F.col("leader_id")) & F.col("consumer_type").eqNullSafe(F.lit(params.customer_label))
+    return rows.where(~own)
 
 
 def network_metrics(closure: DataFrame, classified: DataFrame, params: RunParams,
@@ -89,6 +90,26 @@ def network_metrics(closure: DataFrame, classified: DataFrame, params: RunParams
                  F.sum("_rows").cast("long").alias("network_count")))
 
 
+def metrics_both_variants(closure: DataFrame, classified: DataFrame, params: RunParams) -> DataFrame:
+    """:func:`network_metrics` without and with direct customers, tagged ``exclusive`` and ``inclusive``.
+
+    Both come from one rollup of the sales and one join with the networks.
+    """
+    joined = _counted(closure, sponsor_rollup(classified), params, include_direct_customers=True)
+    own = (F.col("sponsor_id") == F.col("leader_id")) & (F.col("consumer_type") == F.lit(params.customer_label))
+
+    def total(column, but_own):
+        value = F.when(~own, F.col(column)).otherwise(F.lit(0)) if but_own else F.col(column)
+        return F.sum(value).cast("long")
+
+    both = joined.groupBy(*METRIC_KEY).agg(*[
+        F.struct(F.lit(tag).alias("variant"), total("_volume", but_own).alias("network_volume"),
+                 total("_rows", but_own).alias("network_count")).alias(tag)
+        for tag, but_own in (("exclusive", True), ("inclusive", False))])
+    return (both.select(*METRIC_KEY, F.explode(F.array("exclusive", "inclusive")).alias("m"))
+            .select("m.variant", *METRIC_KEY, "m.network_volume", "m.network_count").where(F.col("network_count") > 0))
+
+
 def network_volume_by_level(closure: DataFrame, classified: DataFrame, params: RunParams) -> DataFrame:
     """Network volume and rows per leader, week and the level of the buyer's sponsor."""
     rolled = sponsor_rollup(classified)

@@ -193,7 +193,7 @@ def direct_customer_anti_join(spark: SparkSession, location: str) -> DataFrame:
     """Activity under each leader's network without the leader's own retail customers."""
     run = _run(spark, location)
     rows = net.sponsored_by(run.classified, run.closure)
-    return net.exclude_direct_customers(rows, net.direct_customers(run.classified, run.leaders, PARAMS))
+    return net.exclude_direct_customers(rows, PARAMS)
 
 
 def consumer_dimension(spark: SparkSession, location: str) -> DataFrame:
@@ -274,8 +274,8 @@ def downline_tree(spark: SparkSession, location: str) -> DataFrame:
 
 
 def downline_members(spark: SparkSession, location: str) -> DataFrame:
-    """The distinct members of each leader's nested record."""
-    return hier.flatten_tree(hier.nested_tree(_run(spark, location).closure))
+    """The distinct members of each leader's network."""
+    return _run(spark, location).closure.select("leader_id", "member_id")
 
 
 def _distributors(run: WeeklyRun) -> DataFrame:
@@ -417,7 +417,7 @@ def network_metrics_inclusive(spark: SparkSession, location: str) -> DataFrame:
 def network_metrics_both_variants(spark: SparkSession, location: str) -> DataFrame:
     """Both metric variants stacked, tagged ``exclusive`` and ``inclusive``."""
     run = _run(spark, location)
-    return net.union_tagged({"exclusive": run.metrics, "inclusive": run.metrics_inclusive}, "variant")
+    return net.metrics_both_variants(run.closure, run.classified, PARAMS)
 
 
 def network_volume_by_level(spark: SparkSession, location: str) -> DataFrame:

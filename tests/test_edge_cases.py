@@ -205,3 +205,14 @@ def test_the_weekly_report_rejects_an_input_without_a_needed_column(spark, data_
         str(tmp_path / "first_purchase.parquet"))
     with pytest.raises(MissingColumnsError):
         jobs.leader_network_report(spark, str(tmp_path), output=str(tmp_path / "out"))
+
+
+def test_tagged_union_matches_columns_by_name_and_keeps_repeats(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "n int, s string")
+    b = spark.createDataFrame([("y", 2)], "s string, n int")
+    got = sorted(tuple(r) for r in net.union_tagged({"a": a, "b": b}, "origin").select("origin", "n", "s").collect())
+    assert got == [("a", 1, "x"), ("a", 1, "x"), ("b", 2, "y")]
+
+
+def test_column_names_are_lower_cased(spark):
+    assert rep.lowercase_columns(spark.createDataFrame([(1, 2)], "PeriodId int, NAME int")).columns == ["periodid", "name"]

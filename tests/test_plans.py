@@ -53,3 +53,9 @@ def test_lookup_of_one_week_equals_the_full_activity_filtered(spark, data_dir):
         got = jobs.key_lookup(spark, location, week, busiest)
         assert got.count() == want.count() > 0
         assert got.exceptAll(want).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["network_metrics_both_variants", "direct_customer_anti_join"])
+def test_orders_are_read_once(spark, data_dir, name):
+    blocks = formatted(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")).split("Scan parquet")
+    assert sum("sales_orders.parquet" in block for block in blocks) == 1
