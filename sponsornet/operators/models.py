@@ -1,11 +1,9 @@
 """Predictive views: distributor inactivity risk and network volume forecasts.
 
-Both run as Spark jobs end to end. Features are built by aggregation: each
-weekly purchase row is spread over the few as-of weeks it describes (a
-bounded fan-out, at most the look-back length), then grouped per
-distributor and as-of week, so no distributor's history is ever
-gathered in one place. Models are fitted with Spark MLlib or with closed
-forms computed by aggregation.
+Both run as Spark jobs end to end. Each weekly purchase carries the purchases
+of the look-back weeks before it (at most one a week) and describes the weeks
+until the next one, so features need no shuffle of their own. Models are
+fitted with Spark MLlib or with closed forms computed by aggregation.
 """
 
 from __future__ import annotations
@@ -18,12 +16,13 @@ from pyspark.sql import functions as F
 
 from sponsornet.operators.calendar import select_periods
 from sponsornet.params import RunParams
+from sponsornet.session import materialize
 
 # Weeks ahead in which a distributor who buys none counts as having stopped.
 INACTIVITY_HORIZON = 8
 # A distributor is active at a week when it bought within this many weeks.
 ACTIVE_SPAN = 13
-# Look-back lengths (weeks) of the activity features; the longest bounds the fan-out.
+# Look-back lengths (weeks) of the activity features; the longest bounds the history kept with a purchase.
 FEATURE_SPANS = (4, 8, 13, 26)
 FEATURES = (tuple(f"active_{k}w" for k in FEATURE_SPANS) + tuple(f"volume_{k}w" for k in FEATURE_SPANS)
             + ("weeks_since_last", "tenure_weeks", "direct_distributors"))
@@ -55,50 +54,48 @@ def distributor_purchase_weeks(activity: DataFrame, dim: DataFrame, periods: Dat
 def inactivity_panel(purchases: DataFrame, dim: DataFrame, periods: DataFrame, params: RunParams) -> DataFrame:
     """Features and label for every (distributor, week) at which the distributor is active.
 
-    Each purchase at week ``p`` describes the as-of weeks ``p .. p+25``
-    (look-back features) and marks ``p-8 .. p-1`` as followed by a purchase
-    (the label). ``stopped`` is 1.0 when no purchase follows within
-    ``INACTIVITY_HORIZON`` weeks, and null when those weeks run past the window.
+    A purchase describes the weeks from its own until the distributor's next
+    one, as long as it counts as active, so each row comes from exactly one
+    purchase and the panel itself is never grouped, sorted or shuffled.
+    ``stopped`` is 1.0 when no purchase follows within ``INACTIVITY_HORIZON``
+    weeks, and null when those weeks run past the window.
     """
     weeks = week_index(periods, params)
     last = weeks.agg(F.max("week_idx")).first()[0]
     if last is None:
         raise ValueError("the reporting window holds no week of the calendar")
-    longest = max(FEATURE_SPANS)
-    back = purchases.select("consumer_id", "week_idx", "volume",
-                            F.explode(F.sequence(F.lit(0), F.lit(longest - 1))).alias("lag"))
-    back = back.select("consumer_id", (F.col("week_idx") + F.col("lag")).alias("t"), "lag", "volume",
-                       F.lit(False).alias("_ahead"))
-    ahead = purchases.select("consumer_id", F.explode(F.sequence(
-        F.col("week_idx") - INACTIVITY_HORIZON, F.col("week_idx") - 1)).alias("t"),
-        F.lit(None).cast("int").alias("lag"), F.lit(None).cast("double").alias("volume"),
-        F.lit(True).alias("_ahead"))
-    spread = back.unionByName(ahead).where(F.col("t") >= 0)
-    aggs = []
-    for k in FEATURE_SPANS:
-        aggs.append(F.count(F.when(F.col("lag") < k, True)).cast("double").alias(f"active_{k}w"))
-        aggs.append(F.coalesce(F.sum(F.when(F.col("lag") < k, F.col("volume"))), F.lit(0.0)).alias(f"volume_{k}w"))
-    panel = (spread.groupBy("consumer_id", "t")
-             .agg(*aggs, F.min("lag").cast("double").alias("weeks_since_last"),
-                  F.max("_ahead").alias("_followed")))
-    panel = panel.where((F.col("t") <= F.lit(last)) & (F.col("weeks_since_last") < ACTIVE_SPAN))
-    label = (F.when(F.col("t") + INACTIVITY_HORIZON > F.lit(last), F.lit(None).cast("double"))
-             .when(F.col("_followed"), F.lit(0.0)).otherwise(F.lit(1.0)))
-    starts = F.broadcast(weeks.select(F.col("week_idx").alias("t"), "period_id", "start_date"))
-    firsts = (dim.where(F.col("consumer_type") == F.lit(params.distributor_label))
-              .groupBy("consumer_id").agg(F.min("first_period_id").alias("_first")))
+    # The model reads the panel several times; the orders behind it are summed once.
+    purchases = materialize(purchases.where(F.col("week_idx") <= F.lit(last)))
+    history = Window.partitionBy("consumer_id").orderBy("week_idx")
+    recent = F.collect_list(F.struct("week_idx", "volume")).over(history.rangeBetween(1 - max(FEATURE_SPANS), 0))
+    bought = purchases.select("consumer_id", "week_idx", recent.alias("_recent"),
+                              F.lead("week_idx").over(history).alias("_next"))
+    distributors = dim.where(F.col("consumer_type") == F.lit(params.distributor_label))
+    firsts = distributors.groupBy("consumer_id").agg(F.min("first_period_id").alias("_first"))
     first_start = periods.select(F.col("period_id").alias("_first"), F.col("start_date").alias("_first_start"))
-    direct = (dim.where((F.col("consumer_type") == F.lit(params.distributor_label)) & F.col("sponsor_id").isNotNull())
+    direct = (distributors.where(F.col("sponsor_id").isNotNull())
               .select(F.col("sponsor_id").alias("consumer_id"), F.col("consumer_id").alias("_child")).distinct()
               .groupBy("consumer_id").agg(F.count(F.lit(1)).cast("double").alias("direct_distributors")))
-    out = (panel.join(starts, "t").join(firsts, "consumer_id", "left")
-           .join(first_start, "_first", "left").join(direct, "consumer_id", "left"))
+    described = (bought.join(firsts, "consumer_id", "left").join(direct, "consumer_id", "left")
+                 .join(first_start, "_first", "left"))
+    until = F.least(F.col("_next") - 1, F.col("week_idx") + (ACTIVE_SPAN - 1), F.lit(last))
+    starts = F.broadcast(weeks.select(F.col("week_idx").alias("t"), "period_id", "start_date"))
+    panel = described.withColumn("t", F.explode(F.sequence("week_idx", until))).join(starts, "t")
+
+    def within(k: int):
+        return F.filter("_recent", lambda p: p["week_idx"] > F.col("t") - k)
+
+    active = [F.size(within(k)).cast("double").alias(f"active_{k}w") for k in FEATURE_SPANS]
+    volume = [F.aggregate(within(k), F.lit(0.0), lambda total, p: total + F.coalesce(p["volume"], F.lit(0.0)))
+              .alias(f"volume_{k}w") for k in FEATURE_SPANS]
+    label = (F.when(F.col("t") + INACTIVITY_HORIZON > F.lit(last), F.lit(None).cast("double"))
+             .when(F.col("_next") <= F.col("t") + INACTIVITY_HORIZON, F.lit(0.0)).otherwise(F.lit(1.0)))
     tenure = F.coalesce(F.datediff("start_date", "_first_start") / 7.0, F.lit(0.0))
-    return out.select("consumer_id", "period_id", F.col("t").alias("week_idx"),
-                      *[F.col(f) for f in FEATURES if f not in ("tenure_weeks", "direct_distributors")],
-                      tenure.alias("tenure_weeks"),
-                      F.coalesce(F.col("direct_distributors"), F.lit(0.0)).alias("direct_distributors"),
-                      label.alias("stopped"), F.lit(last).alias("last_week_idx"))
+    return panel.select("consumer_id", "period_id", F.col("t").alias("week_idx"), *active, *volume,
+                        (F.col("t") - F.col("week_idx")).cast("double").alias("weeks_since_last"),
+                        tenure.alias("tenure_weeks"),
+                        F.coalesce(F.col("direct_distributors"), F.lit(0.0)).alias("direct_distributors"),
+                        label.alias("stopped"), F.lit(last).alias("last_week_idx"))
 
 
 def _pipeline() -> Pipeline:

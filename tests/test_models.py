@@ -74,6 +74,41 @@ def test_inactivity_model_beats_the_majority_guess(spark, periods):
     assert {r["period_id"] for r in scores.collect()} == {151}
 
 
+def _panel_inputs(spark, rows):
+    # Made-up purchases: (distributor, week, volume).
+    purchases = spark.createDataFrame(rows, "consumer_id long, week_idx int, volume double")
+    dim = spark.createDataFrame([(1, "Distribuidor", None, 100), (2, "Distribuidor", 1, 103), (3, "Distribuidor", 1, None)],
+                                "consumer_id long, consumer_type string, sponsor_id long, first_period_id long")
+    return purchases, dim
+
+
+def test_panel_matches_a_count_by_hand(spark, periods):
+    bought = {1: {0: 5.0, 3: 7.0, 30: 1.0, 31: 2.0}, 2: {k: float(k) for k in range(0, 51, 2)}, 3: {50: 4.0}}
+    rows = [(c, k, v) for c, weeks in bought.items() for k, v in weeks.items()]
+    last, want = 50, {}
+    for c, weeks in bought.items():
+        for t in range(last + 1):
+            since = [t - k for k in weeks if k <= t]
+            if since and min(since) < models.ACTIVE_SPAN:
+                spans = [[v for k, v in weeks.items() if t - n < k <= t] for n in models.FEATURE_SPANS]
+                followed = any(t < k <= t + models.INACTIVITY_HORIZON for k in weeks)
+                stopped = None if t + models.INACTIVITY_HORIZON > last else 0.0 if followed else 1.0
+                want[c, t] = (*[float(len(s)) for s in spans], *[sum(s) for s in spans], float(min(since)),
+                              float({1: t, 2: t - 3, 3: 0}[c]), {1: 2.0}.get(c, 0.0), stopped)
+    panel = models.inactivity_panel(*_panel_inputs(spark, rows), periods, PARAMS.with_(end=D(2021, 12, 27)))
+    got = {(r["consumer_id"], r["week_idx"]): tuple(r[f] for f in (*models.FEATURES, "stopped"))
+           for r in panel.collect()}
+    assert panel.count() == len(got)
+    assert got == want
+
+
+def test_panel_rows_are_never_shuffled_or_sorted(spark, periods):
+    panel = models.inactivity_panel(*_panel_inputs(spark, [(1, 0, 5.0), (2, 3, 1.0)]), periods, PARAMS)
+    above, spread, _ = panel._jdf.queryExecution().executedPlan().toString().partition("Generate explode(sequence")
+    assert spread
+    assert not [step for step in ("hashpartitioning", "Sort", "HashAggregate") if step in above]
+
+
 def test_binned_auc_matches_pairwise_counting(spark):
     import random
 
