@@ -44,7 +44,7 @@ def ancestor_closure(edges: DataFrame, weight: str | None = None) -> DataFrame:
     return _ancestor_closure(edges, weight)[0]
 
 
-def _small(df: DataFrame, rows: int) -> DataFrame:
+def small(df: DataFrame, rows: int) -> DataFrame:
     """Broadcast ``df`` when its known row count is under the broadcast limit."""
     return F.broadcast(df) if rows <= BROADCAST_MAX_ROWS else df
 
@@ -61,11 +61,11 @@ def _ancestor_closure(edges: DataFrame, weight: str | None = None) -> tuple[Data
         known = _union(pairs)
         # The walkers are joined to the pairs of the node they jump to; the
         # walkers side is the smaller one and is broadcast when its size allows.
-        step = known.withColumnRenamed("node", "jump").join(_small(active, active_rows), "jump")
+        step = known.withColumnRenamed("node", "jump").join(small(active, active_rows), "jump")
         cand = (step.where(F.col("ancestor") != F.col("node"))
                 .select("node", "ancestor", (F.col("jw") + F.col("distance")).alias("distance")))
         # Only the walkers' own pairs can make a candidate a repeat.
-        walkers = _small(active.select("node"), active_rows)
+        walkers = small(active.select("node"), active_rows)
         seen = known.join(walkers, "node", "left_semi")
         fresh, stats = materialize_counted(
             cand.join(seen, ["node", "ancestor"], "left_anti")
@@ -78,11 +78,11 @@ def _ancestor_closure(edges: DataFrame, weight: str | None = None) -> tuple[Data
         inner = jump.select(F.col("node").alias("jump"), F.col("jump").alias("_next"),
                             F.col("jw").alias("_nw"))
         jump, stats = materialize_counted(
-            jump.join(_small(inner, jump_rows), "jump")
+            jump.join(small(inner, jump_rows), "jump")
             .select("node", F.col("_next").alias("jump"), (F.col("jw") + F.col("_nw")).alias("jw")))
         jump_rows = stats["rows"]
         movers = fresh.select("node").distinct()
-        active = jump.join(_small(movers, fresh_rows), "node", "left_semi")
+        active = jump.join(small(movers, fresh_rows), "node", "left_semi")
         active_rows = min(jump_rows, total)
     return _union(pairs), total
 
@@ -117,7 +117,7 @@ def nearest_marked_ancestor(edges: DataFrame, marked: DataFrame, weight: str | N
     while stats["open"] and reach <= bound:
         # Open walkers take over the pointer of the node they point at. An
         # inner join suffices: a pointer to a node without state has ended.
-        opened = _small(state.where(F.col("status") == "open"), stats["open"])
+        opened = small(state.where(F.col("status") == "open"), stats["open"])
         target = state.select(F.col("node").alias("_t"), F.col("ptr").alias("_tp"),
                               F.col("dist").alias("_td"), F.col("status").alias("_ts"))
         stepped = (target.join(opened, opened["ptr"] == target["_t"])

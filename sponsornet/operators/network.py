@@ -83,7 +83,12 @@ def network_metrics(closure: DataFrame, classified: DataFrame, params: RunParams
     are left out. With ``include_direct_customers`` the leader's own retail
     customers count too.
     """
-    rolled = sponsor_rollup(classified)
+    return summed_over_networks(closure, sponsor_rollup(classified), params, include_direct_customers)
+
+
+def summed_over_networks(closure: DataFrame, rolled: DataFrame, params: RunParams,
+                         include_direct_customers: bool = False) -> DataFrame:
+    """:func:`network_metrics` from sales that :func:`sponsor_rollup` has summed already."""
     joined = _counted(closure, rolled, params, include_direct_customers)
     return (joined.groupBy(*METRIC_KEY)
             .agg(F.sum("_volume").cast("long").alias("network_volume"),

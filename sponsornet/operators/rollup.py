@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sponsornet.operators.hierarchy import downline, network_sizes, sponsor_loops
-from sponsornet.operators.network import METRIC_KEY, network_metrics, sponsor_rollup
+from sponsornet.operators.hierarchy import downline, network_sizes, small, sponsor_loops
+from sponsornet.operators.network import METRIC_KEY, sponsor_rollup, summed_over_networks
 from sponsornet.params import RunParams
 from sponsornet.session import materialize, materialize_counted
 
@@ -28,27 +28,38 @@ def split_loops(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return proper.join(on_loop, "node", "left_anti"), on_loop
 
 
-def carry_up(forest: DataFrame, values: DataFrame, keys=(), sums=(), height: str | None = None) -> DataFrame:
-    """``values`` (``node``, ``keys``, ``sums``) summed over each node and everything below it.
+def _carried(forest: DataFrame, values: DataFrame, keys, sums, height: str | None) -> tuple[DataFrame, list]:
+    """Rows that add up to :func:`carry_up`'s totals, and the measures that add them up.
 
-    With ``height``, a column of that name holds the number of levels below the
-    node that have values. Nodes without values of their own or below have no
-    row. ``forest`` must be free of loops (see :func:`split_loops`).
+    A round stores only what it lifts, so totals that stay where they are are
+    neither moved nor written again.
     """
     key = ["node", *keys]
     measures = [F.sum(s).alias(s) for s in sums] + ([F.max(height).alias(height)] if height else [])
     start = values.select(*key, *sums, *([F.lit(0).alias(height)] if height else []))
-    totals = materialize(start.groupBy(*key).agg(*measures))
+    parts = materialize(start.groupBy(*key).agg(*measures))
     jump, stats = materialize_counted(forest.select("node", F.col("parent").alias("up")))
     step = 1
     while stats["rows"]:
-        lifted = totals.join(jump, "node").select(
+        lifted = parts.join(small(jump, stats["rows"]), "node").select(
             F.col("up").alias("node"), *keys, *sums, *([(F.col(height) + step).alias(height)] if height else []))
-        totals = materialize(totals.unionByName(lifted).groupBy(*key).agg(*measures))
+        parts = parts.unionByName(materialize(lifted.groupBy(*key).agg(*measures)))
         above = jump.select(F.col("node").alias("up"), F.col("up").alias("next"))
-        jump, stats = materialize_counted(jump.join(above, "up").select("node", F.col("next").alias("up")))
+        jump, stats = materialize_counted(jump.join(small(above, stats["rows"]), "up")
+                                          .select("node", F.col("next").alias("up")))
         step *= 2
-    return totals
+    return parts, measures
+
+
+def carry_up(forest: DataFrame, values: DataFrame, keys=(), sums=(), height: str | None = None) -> DataFrame:
+    """``values`` (``node``, ``keys``, ``sums``) summed over each node and everything below it.
+
+    With ``height``, a column of that name holds the number of levels below the
+    node that have values. Nodes without values of their own or below have no
+    row. ``forest`` must be free of loops (see :func:`split_loops`).
+    """
+    parts, measures = _carried(forest, values, keys, sums, height)
+    return parts.groupBy("node", *keys).agg(*measures)
 
 
 def all_network_sizes(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -76,17 +87,17 @@ def all_network_metrics(edges: DataFrame, leaders: DataFrame, classified: DataFr
     forest, on_loop = split_loops(edges)
     ids = leaders.select(F.col("leader_id").alias("node")).distinct()
     keys = list(METRIC_KEY[1:])
-    own = materialize(sponsor_rollup(classified).withColumnRenamed("sponsor_id", "node"))
-    total = carry_up(forest, own, keys, ["_volume", "_rows"])
+    own = materialize(sponsor_rollup(classified))
+    parts, measures = _carried(forest, own.withColumnRenamed("sponsor_id", "node"), keys, ["_volume", "_rows"], None)
     customers = own.where(F.col("consumer_type") == F.lit(params.customer_label)).select(
-        "node", *keys, F.col("_volume").alias("_own_volume"), F.col("_rows").alias("_own_rows"))
-    counted = (total.join(ids, "node", "left_semi").join(on_loop, "node", "left_anti")
-               .join(customers, ["node", *keys], "left")
-               .select(F.col("node").alias("leader_id"), *keys,
-                       (F.col("_volume") - F.coalesce("_own_volume", F.lit(0))).alias("network_volume"),
-                       (F.col("_rows") - F.coalesce("_own_rows", F.lit(0))).alias("network_count"))
-               .where(F.col("network_count") > 0))
+        F.col("sponsor_id").alias("node"), *keys, (-F.col("_volume")).alias("_volume"), (-F.col("_rows")).alias("_rows"))
+    wanted, stats = materialize_counted(ids.join(on_loop, "node", "left_anti"))
+    # Leaders are picked before the sum, so that one shuffle serves both.
+    counted = (parts.unionByName(customers).join(small(wanted, stats["rows"]), "node", "left_semi")
+               .groupBy("node", *keys).agg(*measures).where(F.col("_rows") > 0)
+               .select(F.col("node").alias("leader_id"), *keys, F.col("_volume").alias("network_volume"),
+                       F.col("_rows").alias("network_count")))
     looping = on_loop.join(ids, "node", "left_semi").withColumnRenamed("node", "leader_id")
     if looping.isEmpty():
         return counted
-    return counted.unionByName(network_metrics(downline(edges, looping), classified, params))
+    return counted.unionByName(summed_over_networks(downline(edges, looping), own, params))

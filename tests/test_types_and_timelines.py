@@ -82,3 +82,22 @@ def test_sizes_carried_up_match_walks_with_loops(spark, seed):
     for leader in range(1, 51):
         levels = [d for n in parent for a, d in walk(parent, n) if a == leader]
         assert got[leader] == (len(levels), max(levels, default=0), levels.count(1))
+
+
+def test_totals_that_stay_are_not_stored_again(spark, monkeypatch):
+    # One chain of nine below node 0, and two hundred nodes directly under it.
+    parent = {**{n: n - 1 for n in range(1, 10)}, **{n: 0 for n in range(100, 300)}}
+    edges = edges_df(spark, parent)
+    values = spark.range(300).where("id < 10 or id >= 100").selectExpr("id node", "1L amount")
+    stored = []
+
+    def recorded(df):
+        out = store(df)
+        stored.append(out.count())
+        return out
+
+    store = rollup.materialize
+    monkeypatch.setattr(rollup, "materialize", recorded)
+    totals = {r["node"]: r["amount"] for r in rollup.carry_up(edges, values, sums=["amount"]).collect()}
+    assert totals == {0: 210, **{n: 10 - n for n in range(1, 10)}, **{n: 1 for n in range(100, 300)}}
+    assert sum(stored) < 2 * 210
