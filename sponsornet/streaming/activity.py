@@ -111,8 +111,13 @@ def activity_of_weeks(spark: SparkSession, paths: StreamPaths, weeks: list[int]
     return converted_sums(sums)
 
 
+def _by_week(df: DataFrame) -> DataFrame:
+    """``df`` with each week in few tasks, so that a week's folder gets few files however many tasks there were."""
+    return df.hint("rebalance", "period_id")
+
+
 def _overwrite_weeks(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_by_week(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("period_id").parquet(path))
 
 
@@ -127,7 +132,7 @@ class _BatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         partial = _partial_sums(batch, self.periods, self.rates, self.params)
-        (partial.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (_by_week(partial).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").partitionBy("period_id")
          .parquet(f"{self.paths.partials}/batch_id={batch_id}"))
         touched = _read(spark, f"{self.paths.partials}/batch_id={batch_id}",
