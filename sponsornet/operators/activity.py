@@ -44,13 +44,17 @@ def attach_rate(df: DataFrame, rates: DataFrame, period_col: str = "period_id")
     return df.join(r, cond, "inner").drop("_rate_period", "_rate_currency")
 
 
+def billed_rows_of_window(orders: DataFrame, params: RunParams, columns=_ORDER_COLUMNS) -> DataFrame:
+    """Billed order rows dated inside the window, with the columns that the sums need."""
+    return within_window(valid_orders(orders.select(*columns), params.statuses), params)
+
+
 def billed_rows_in_periods(orders: DataFrame, periods: DataFrame, params: RunParams,
                            period_type: int | None = None, columns=_ORDER_COLUMNS) -> DataFrame:
     """Billed order rows assigned to the selected periods of the window."""
     selected = select_periods(periods, params.period_type if period_type is None else period_type,
                               params.start, params.end)
-    rows = within_window(valid_orders(orders.select(*columns), params.statuses), params)
-    return assign_period(rows, selected)
+    return assign_period(billed_rows_of_window(orders, params, columns), selected)
 
 
 def sums_per_rate(rows: DataFrame, keys=ACTIVITY_KEY) -> DataFrame:

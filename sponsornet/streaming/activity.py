@@ -28,8 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sponsornet.operators import consumers as cons
 from sponsornet.operators import network as net
-from sponsornet.operators.activity import (ACTIVITY_KEY, attach_rate, billed_rows_in_periods, converted_sums,
-                                           sums_per_rate)
+from sponsornet.operators.activity import (ACTIVITY_KEY, attach_rate, billed_rows_in_periods, billed_rows_of_window,
+                                           converted_sums, sums_per_rate)
 from sponsornet.params import RunParams
 from sponsornet.schemas import SALES_ORDERS
 
@@ -100,12 +100,13 @@ def activity_of_weeks(spark: SparkSession, paths: StreamPaths, weeks: list[int]
     """Weekly activity rebuilt from all stored partial sums (of some weeks, if given).
 
     The week filter is a literal list on the partition column, so only those
-    weeks' folders are listed and read.
+    weeks' folders are listed and read. The sums are dealt out by consumer once,
+    which serves both groupings here and a later join with the consumers.
     """
     partials = _read(spark, paths.partials, PARTIAL_SCHEMA)
     if weeks is not None:
         partials = partials.where(F.col("period_id").isin(weeks))
-    sums = partials.groupBy(*ACTIVITY_KEY, "avg_rate").agg(
+    sums = partials.repartition("consumer_id").groupBy(*ACTIVITY_KEY, "avg_rate").agg(
         F.sum("flag_sum").alias("flag_sum"), F.sum("price_sum").cast("decimal(18,2)").alias("price_sum"),
         F.sum("volume_sum").alias("volume_sum"))
     return converted_sums(sums)
@@ -163,7 +164,8 @@ def start(spark: SparkSession, paths: StreamPaths, periods: DataFrame, rates: Da
     reader = spark.readStream.schema(SALES_ORDERS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    feed = reader.parquet(paths.feed)
+    # A batch arrives as finished rows, so only what is left out before it spares the scan of the feed.
+    feed = billed_rows_of_window(reader.parquet(paths.feed), params)
     writer = (feed.writeStream.foreachBatch(_BatchWriter(paths, periods, rates, params, closure, dim))
               .option("checkpointLocation", paths.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -55,3 +55,18 @@ def test_a_replayed_batch_replaces_its_first_attempt(spark):
     writer(batch, 0)  # the same batch again, as after a failure before its commit
     got = sorted(stream.current_activity(spark, paths).collect())
     assert got == sorted(act.weekly_activity(batch, periods, rates, PARAMS).collect())
+
+
+def test_a_batch_holds_only_billed_rows_of_the_window_and_the_columns_it_sums(spark, monkeypatch):
+    periods, rates = _inputs(spark)
+    base = tempfile.mkdtemp(prefix="sponsornet-stream-")
+    paths = stream.StreamPaths(feed=os.path.join(base, "feed"), state=os.path.join(base, "state"))
+    billed, *others = _rows(0, 4, 5, 6)
+    not_billed, flag_zero, outside = (list(r) for r in others)
+    not_billed[5], flag_zero[6], outside[4] = 2, 0, TS(2022, 1, 5)
+    spark.createDataFrame([billed, not_billed, flag_zero, outside], DECLARED["sales_orders"]).write.parquet(paths.feed)
+    seen = []
+    monkeypatch.setattr(stream._BatchWriter, "__call__",
+                        lambda self, batch, batch_id: seen.append((batch.columns, batch.count())))
+    stream.start(spark, paths, periods, rates, PARAMS).awaitTermination()
+    assert seen == [(list(act._ORDER_COLUMNS), 1)]
