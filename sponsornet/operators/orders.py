order_quarantine: every order row gets its reason in one pass

Symptom: Splitting the order feed into usable and quarantined rows read the whole feed about eight times, and every read repeated the calendar and rate joins.
Evidence: On 3.14 million orders, 25,930,389 rows were read, 28.3 CPU seconds used and 19.9 MB shuffled; each reason was its own branch over the orders, and the unknown buyers were worked out again for every write.
Fix: Calendar days and rated currencies are joined once and one column holds the first failing check; the unknown buyers are stored once, and the two tables are two filters of the same rows.
Effect: at 1 GB of input CPU 724 -> 375 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 2.19 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 262 -> 262 MB; at 6 GB of input CPU 2780 -> 1229 s, shuffle 1.18 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 33.95 -> 13.17 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 657 -> 371 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 2.17 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 262 -> 262 MB.

@@ -15,6 +15,7 @@ from sponsornet.operators.activity import valid_orders
 from sponsornet.operators.calendar import assign_period, period_days
 from sponsornet.operators.common import broadcast_if_small
 from sponsornet.params import RunParams
+from sponsornet.session import materialize
 
 
 def latest_versions(orders: DataFrame) -> DataFrame:
@@ -57,50 +58,37 @@ def split_quarantine(orders: DataFrame, periods: DataFrame, rates: DataFrame, co
 
     Checks in order: a timestamp, a week of the calendar, a currency, a rate
     for the row's week and currency, a buyer on the consumer file. Each check
-    is a semi or anti join, so rows are never duplicated (even when weeks
-    overlap) and every input row lands on exactly one side.
+    is a left join with distinct keys, so rows are never duplicated (even when
+    weeks overlap) and one pass over the rows gives each its reason or none.
     """
     weeks = periods.where(F.col("period_type_id") == F.lit(week_type))
-    days = broadcast_if_small(period_days(weeks))
-    rated_days = broadcast_if_small(days.join(
-        rates.select(F.col("period_id").alias("_period_id"), F.col("currency_code").alias("_cur")),
-        "_period_id"))
-
-    def in_week(df, table, extra=None):
-        ts = df["order_ts"]
-        cond = ((F.to_date(ts) == table["_day"]) & (table["_start"].cast("timestamp_ntz") <= ts)
-                & (ts < table["_end"].cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")))
-        return cond if extra is None else cond & extra(df, table)
-
+    # A week that ends before it starts holds no day.
+    days = period_days(weeks.where(F.col("start_date") <= F.col("end_date")))
+    calendar = broadcast_if_small(days.select("_day").distinct())
+    rated = broadcast_if_small(
+        days.join(rates.select(F.col("period_id").alias("_period_id"), F.col("currency_code").alias("_rated_currency")),
+                  "_period_id")
+        .select(F.col("_day").alias("_rated_day"), "_rated_currency").distinct())
     cols = orders.columns
-    bad = []
-    rest = orders
-    bad.append(rest.where(F.col("order_ts").isNull()).withColumn("reason", F.lit("missing_order_ts")))
-    rest = rest.where(F.col("order_ts").isNotNull())
-    bad.append(rest.join(days, in_week(rest, days), "left_anti").withColumn("reason", F.lit("outside_calendar")))
-    rest = rest.join(days, in_week(rest, days), "left_semi")
-    bad.append(rest.where(F.col("currency_code").isNull()).withColumn("reason", F.lit("missing_currency")))
-    rest = rest.where(F.col("currency_code").isNotNull())
-    def same_currency(df, t):
-        return df["currency_code"] == t["_cur"]
-
-    bad.append(rest.join(rated_days, in_week(rest, rated_days, same_currency), "left_anti")
-               .withColumn("reason", F.lit("no_rate")))
-    rest = rest.join(rated_days, in_week(rest, rated_days, same_currency), "left_semi")
+    day = F.to_date("order_ts")
+    reason = (F.when(F.col("order_ts").isNull(), F.lit("missing_order_ts"))
+              .when(F.col("_day").isNull(), F.lit("outside_calendar"))
+              .when(F.col("currency_code").isNull(), F.lit("missing_currency"))
+              .when(F.col("_rated_day").isNull(), F.lit("no_rate")))
+    checked = (orders.join(calendar, day == F.col("_day"), "left")
+               .join(rated, (day == F.col("_rated_day")) & (F.col("currency_code") == F.col("_rated_currency")), "left")
+               .select(*cols, reason.alias("reason")))
     # The buyer check first reduces the rows to their distinct buyers (a buyer
-    # holding a large share of the rows collapses to one), finds the few not
+    # holding a large share of the rows collapses to one), stores the few not
     # on file, and only then meets the rows again, broadcast when small.
-    buyers = rest.select("consumer_id").distinct()
+    buyers = checked.where(F.col("reason").isNull()).select("consumer_id").distinct()
     known = consumers.select(F.col("consumer_id").alias("_cid"))
-    unknown = broadcast_if_small(buyers.join(known, buyers["consumer_id"] == known["_cid"], "left_anti")
-                                 .select(F.col("consumer_id").alias("_uid")))
-    same_buyer = rest["consumer_id"].eqNullSafe(unknown["_uid"])
-    bad.append(rest.join(unknown, same_buyer, "left_semi").withColumn("reason", F.lit("unknown_consumer")))
-    usable = rest.join(unknown, same_buyer, "left_anti")
-    quarantined = bad[0]
-    for b in bad[1:]:
-        quarantined = quarantined.unionByName(b)
-    return usable.select(*cols), quarantined.select(*cols, "reason")
+    unknown = broadcast_if_small(materialize(
+        buyers.join(known, buyers["consumer_id"] == known["_cid"], "left_anti")
+        .select(F.col("consumer_id").alias("_uid"), F.lit("unknown_consumer").alias("_unknown"))))
+    checked = (checked.join(unknown, F.col("consumer_id").eqNullSafe(F.col("_uid")), "left")
+               .select(*cols, F.coalesce("reason", "_unknown").alias("reason")))
+    return checked.where(F.col("reason").isNull()).select(*cols), checked.where(F.col("reason").isNotNull())
 
 
 def first_purchase_weeks(orders: DataFrame, periods: DataFrame, params: RunParams) -> DataFrame:

@@ -106,6 +106,29 @@ def test_quarantine_splits_every_row_once(spark):
     assert usable.count() == 2
 
 
+def test_quarantine_keeps_repeated_rows_and_reads_the_orders_once_for_each_side(spark):
+    # Two weeks share a day and only one of them has a rate; another ends before it starts.
+    periods = spark.createDataFrame([(1, 10, D(2021, 1, 4), D(2021, 1, 10), "W1"), (2, 10, D(2021, 1, 10), D(2021, 1, 16), "W2"),
+                                     (3, 10, D(2021, 3, 9), D(2021, 3, 1), "W3")], DECLARED["periods"])
+    rates = spark.createDataFrame([(2, "USD", Decimal("1"), TS(2021, 1, 1)), (2, "USD", Decimal("2"), TS(2021, 1, 2)),
+                                   (2, None, Decimal("1"), TS(2021, 1, 1)), (3, "USD", Decimal("1"), TS(2021, 1, 1))],
+                                  DECLARED["fx_rates"])
+    consumers = spark.createDataFrame([(1, 1, None, "A", "F", None, "US", TS(2020, 1, 1))] * 2, DECLARED["consumers"])
+    path = os.path.join(fresh_dir(), "orders")
+    rows = [(1, 1, TS(2021, 1, 10, 23), "USD"), (2, 1, TS(2021, 1, 9), "USD"), (3, 1, TS(2021, 3, 5), "USD"),
+            (4, None, TS(2021, 1, 16, 23, 59), "USD"), (5, None, None, None), (6, 9, TS(2021, 1, 11), None),
+            (7, 9, TS(2021, 1, 11), "usd")]
+    spark.createDataFrame([(i, consumer, "US", cur, ts, 7, 1, None, None, TS(2021, 2, 1), None)
+                           for i, consumer, ts, cur in rows * 2], DECLARED["sales_orders"]).write.parquet(path)
+    usable, quarantined = ords.split_quarantine(spark.read.parquet(path), periods, rates, consumers, 10)
+    assert [r["order_id"] for r in usable.collect()] == [1, 1]
+    assert sorted((r["order_id"], r["reason"]) for r in quarantined.collect()) == sorted(2 * [
+        (2, "no_rate"), (3, "outside_calendar"), (4, "unknown_consumer"), (5, "missing_order_ts"),
+        (6, "missing_currency"), (7, "no_rate")])
+    for side in (usable, quarantined):
+        assert side._jdf.queryExecution().optimizedPlan().toString().count("Relation [order_id") == 1
+
+
 def _updates(spark, rows):
     return spark.createDataFrame(rows, DECLARED["consumer_updates"])
 
