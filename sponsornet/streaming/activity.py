@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -133,13 +133,13 @@ class _BatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         partial = _partial_sums(batch, self.periods, self.rates, self.params)
+        # The weeks one batch touches are bounded by the calendar, so the write itself can name them.
+        written = Observation()
         (_by_week(partial).withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .observe(written, F.collect_set("period_id").alias("weeks"))
          .write.mode("overwrite").partitionBy("period_id")
          .parquet(f"{self.paths.partials}/batch_id={batch_id}"))
-        touched = _read(spark, f"{self.paths.partials}/batch_id={batch_id}",
-                        T.StructType([f for f in PARTIAL_SCHEMA.fields if f.name != "batch_id"]))
-        # The weeks one batch touches are bounded by the calendar.
-        weeks = sorted(r["period_id"] for r in touched.select("period_id").distinct().collect())
+        weeks = sorted(written.get["weeks"])
         if not weeks:
             return
         activity = activity_of_weeks(spark, self.paths, weeks)

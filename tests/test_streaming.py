@@ -70,3 +70,26 @@ def test_a_batch_holds_only_billed_rows_of_the_window_and_the_columns_it_sums(sp
                         lambda self, batch, batch_id: seen.append((batch.columns, batch.count())))
     stream.start(spark, paths, periods, rates, PARAMS).awaitTermination()
     assert seen == [(list(act._ORDER_COLUMNS), 1)]
+
+
+def test_a_batch_reads_stored_sums_only_to_add_up_the_weeks_it_touched(spark, monkeypatch):
+    periods, rates = _inputs(spark)
+    base = tempfile.mkdtemp(prefix="sponsornet-stream-")
+    paths = stream.StreamPaths(feed=os.path.join(base, "feed"), state=os.path.join(base, "state"))
+    writer = stream._BatchWriter(paths, periods, rates, PARAMS)
+    both_weeks = _rows(0, 4, 5, 6) + _rows(4, 4, 12, 13)
+    second_week = [(9, None, None, "USD", TS(2021, 1, 13), 7, 1, None, None, None, None)] * 2
+    no_week = _rows(11, 2, 20, 21) + [(13, 1, "US", None, TS(2021, 1, 5), 7, 1, Decimal("1.00"), 1, None, None)]
+    reads, read = [], stream._read
+    monkeypatch.setattr(stream, "_read", lambda spark, path, schema: reads.append(path) or read(spark, path, schema))
+    added_up, totals = [], stream.activity_of_weeks
+    monkeypatch.setattr(stream, "activity_of_weeks",
+                        lambda spark, paths, weeks: added_up.append(weeks) or totals(spark, paths, weeks))
+    for batch_id, rows in enumerate((both_weeks, second_week, no_week, [])):
+        writer(spark.createDataFrame(rows, DECLARED["sales_orders"]), batch_id)
+    assert added_up == [[1, 2], [2]]
+    assert reads == [paths.partials] * 2
+    everything = spark.createDataFrame(both_weeks + second_week + no_week, DECLARED["sales_orders"])
+    want = act.weekly_activity(everything, periods, rates, PARAMS)
+    got = stream.current_activity(spark, paths)
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
